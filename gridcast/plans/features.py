@@ -97,6 +97,10 @@ def replay_features(rows: DataFrame, start: str | datetime | None = None,
         win = win.where(F.col("window_end") >= F.lit(_as_ts(start).isoformat(sep=" ")).cast("timestamp_ntz"))
     if end is not None:
         win = win.where(F.col("window_end") <= F.lit(_as_ts(end).isoformat(sep=" ")).cast("timestamp_ntz"))
+    else:
+        # The schedule never ran past the latest observed hour.
+        last = rows.agg(F.max(hour_start("timestamp")).alias("_last"))
+        win = win.crossJoin(F.broadcast(last)).where(F.col("window_end") <= F.col("_last")).drop("_last")
     latest = ser.latest_per_series(ser.feature_rows(win, WINDOW), WINDOW)
     others = [c for c in FEATURE_COLUMNS if c not in ("timestamp", "city")]
     first = F.min_by(F.struct(*others), F.col("window_end"))

@@ -21,6 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridcast import schemas
 
 from gridcast.operators import observations as obs
 from gridcast.operators import warehouse as wh
@@ -28,6 +31,14 @@ from gridcast.session import new_work_dir
 from gridcast.sources.tables import Warehouse
 
 INSERTED_COLUMNS = ("base_date", "base_time", "nx", "ny", "category_code", "measurement_value", "staging_id")
+# Natural key and winning staging row, stored beside each appended fact.
+FACT_LINEAGE = ("base_date", "base_time", "nx", "ny", "category_code", "staging_id")
+INSERTED_SCHEMA = T.StructType([
+    T.StructField("base_date", T.DateType()), T.StructField("base_time", T.StringType()),
+    T.StructField("nx", T.IntegerType()), T.StructField("ny", T.IntegerType()),
+    T.StructField("category_code", T.StringType()), T.StructField("measurement_value", schemas.MEASURE),
+    T.StructField("staging_id", T.LongType()),
+])
 
 
 @dataclass
@@ -86,7 +97,7 @@ def load_batch(w: Warehouse, batch: DataFrame) -> DataFrame:
 
     resolved = w.write_result(f"resolved-{run}", resolved_absent_facts(w, batch))
     inserted = resolved.where(F.col("resolved"))
-    w.append("fact_weather_measurement", inserted)
+    w.append("fact_weather_measurement", inserted, lineage=FACT_LINEAGE)
 
     parsed = obs.parse_staging(batch, w.read("dim_category"))
     rejects = parsed.where(F.col("reason").isNotNull()).select("staging_id", "reason").unionByName(
@@ -98,6 +109,11 @@ def load_batch(w: Warehouse, batch: DataFrame) -> DataFrame:
         *INSERTED_COLUMNS)
 
 
+def inserted_facts(w: Warehouse) -> DataFrame:
+    """Every fact this warehouse's loads appended, with its natural key and winning staging id."""
+    return w.appended("fact_weather_measurement", INSERTED_SCHEMA)
+
+
 def new_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
     """A warehouse that reads the given tables and appends under a fresh shared folder."""
     return Warehouse(spark, data_dir, new_work_dir(spark, purpose))

@@ -36,14 +36,17 @@ class Warehouse:
     library appends (may be None for a read-only view).
     """
 
-    def __init__(self, spark: SparkSession, base: str | None, root: str | None = None):
+    def __init__(self, spark: SparkSession, base: str | None, root: str | None = None,
+                 own: tuple[str, ...] = ()):
         self.spark = spark
         self.base = base.rstrip("/") if base else None
         self.root = root.rstrip("/") if root else None
+        # Tables read from the root only, e.g. the facts a stream has seen so far.
+        self.own = tuple(own)
 
     def _paths(self, name: str) -> list[str]:
         paths = []
-        if self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
+        if name not in self.own and self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
             paths.append(f"{self.base}/{name}.parquet")
         if self.root and path_exists(self.spark, f"{self.root}/{name}"):
             paths.append(f"{self.root}/{name}")
@@ -55,7 +58,7 @@ class Warehouse:
         paths = self._paths(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def staging(self) -> DataFrame:
         """staging_weather with processed flags set by earlier star loads."""
@@ -74,14 +77,26 @@ class Warehouse:
             .select(*schemas.STAGING_WEATHER.fieldNames())
         )
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a table as one atomic write job."""
+    def append(self, name: str, df: DataFrame, lineage: tuple[str, ...] = ()) -> None:
+        """Append rows to a table as one atomic write job.
+
+        ``lineage`` columns are written after the declared ones; readers using
+        the declared schema never see them, so they can ride along with the
+        rows they describe in the same commit.
+        """
         if self.root is None:
             raise ValueError("this warehouse view is read-only")
         schema = schemas.TABLES[name] if name in schemas.TABLES else df.schema
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *lineage)
         out.write.mode("append").parquet(f"{self.root}/{name}")
 
+    def appended(self, name: str, schema) -> DataFrame:
+        """Rows this library appended to a table, read with an extended schema (lineage included)."""
+        path = f"{self.root}/{name}"
+        if not (self.root and path_exists(self.spark, path)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
     def mark_processed(self, staging_ids: DataFrame) -> None:
         """Record staging ids as loaded; call only after their facts are committed."""
         if self.root is None:
