@@ -28,7 +28,10 @@ from gridcast.sources.tables import Warehouse
 CITY = ["city"]
 WINDOW = ["city", "window_end"]
 FEATURE_COLUMNS = list(config.FEATURE_TABLE_COLUMNS)
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def star_rows(w: Warehouse) -> DataFrame:
@@ -77,9 +80,9 @@ def trailing_rows(rows: DataFrame, as_of: str | datetime | None = None,
 def windowed_rows(rows: DataFrame, hours: int = config.TRAILING_HOURS) -> DataFrame:
     """Every row copied into each scheduled hour H whose trailing window holds it."""
     start = hour_start("timestamp")
-    first = F.when(F.col("timestamp") == start, start).otherwise(start + _HOUR)
+    first = F.when(F.col("timestamp") == start, start).otherwise(start + _hour())
     last = start + F.make_dt_interval(F.lit(0), F.lit(hours - 1))
-    return rows.withColumn("window_end", F.explode(F.sequence(first, last, _HOUR)))
+    return rows.withColumn("window_end", F.explode(F.sequence(first, last, _hour())))
 
 
 def hourly_features(rows: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
@@ -162,6 +165,11 @@ def run_replay(w: Warehouse, start: str | datetime | None = None,
 
 # ---- jobs over (spark, data folder) ---------------------------------------
 
+def compute_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly delay features for every accepted city over all stored facts, without writing."""
+    return ser.feature_rows(star_rows(Warehouse(spark, data_dir)), CITY).select(*FEATURE_COLUMNS)
+
+
 def build_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly delay features for every city over all stored facts (absent rows are stored)."""
     return run_build_features(new_warehouse(spark, data_dir, "features"))["computed"]
