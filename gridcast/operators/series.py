@@ -68,17 +68,24 @@ def star_series_rows(star: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def quarantine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Series that cannot be built, with the first reason that applies.
+def cell_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series, observation time and code: how many rows share it, its value, its context.
 
-    duplicate_cell: some (timestamp, code) holds two or more rows, as when
-    several cells share one city text. missing_measure: one of the stored
-    measures never appears in the series.
+    The grouping key includes the observation time, so this first reduction is
+    spread evenly however many rows one city holds, and Spark combines it
+    map-side before the shuffle.
     """
-    per_cell = rows.groupBy(*keys, "timestamp", "category_code").agg(F.count(F.lit(1)).alias("_n"))
+    return rows.groupBy(*keys, "timestamp", "category_code").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("value").alias("value"),
+        *[F.min(c).alias(c) for c in CONTEXT],
+    )
+
+
+def _rejected(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     has = [F.max((F.col("category_code") == F.lit(code)).cast("int")).alias(f"_has_{code}")
            for code in config.REQUIRED_MEASURES]
-    summary = per_cell.groupBy(*keys).agg(F.max("_n").alias("_max_n"), *has)
+    summary = cells.groupBy(*keys).agg(F.max("_n").alias("_max_n"), *has)
     missing = F.lit(False)
     for code in config.REQUIRED_MEASURES:
         missing = missing | (F.coalesce(F.col(f"_has_{code}"), F.lit(0)) == 0)
@@ -86,22 +93,37 @@ def quarantine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def accepted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of the series that pass quarantine."""
-    return rows.join(quarantine(rows, keys).select(*keys), list(keys), "left_anti")
+def quarantine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Series that cannot be built, with the first reason that applies.
+
+    duplicate_cell: some (timestamp, code) holds two or more rows, as when
+    several cells share one city text. missing_measure: one of the stored
+    measures never appears in the series.
+    """
+    return _rejected(cell_values(rows, keys), keys)
+
+
+def accepted_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cell values of the series that pass quarantine.
+
+    Both sides of the anti-join are grouped by the series keys, so the cells
+    are hash-partitioned by series once here, and the pivot, resample and
+    every window after it reuse that partitioning without another shuffle.
+    """
+    cells = cell_values(rows, keys)
+    return cells.join(_rejected(cells, keys).select(*keys), list(keys), "left_anti")
 
 
-def pivot_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pivot_wide(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series and observation time, one double column per category code.
 
-    Written as conditional aggregates over a fixed code list, which fixes the
-    schema without a separate job to discover pivot values, and also carries
-    the location context of the rows at that time.
+    Conditional aggregates over a fixed code list fix the schema without a
+    separate job to discover pivot values, and carry the location context.
     """
     codes = [F.max(F.when(F.col("category_code") == F.lit(code), F.col("value"))).alias(code.lower())
              for code in config.CATEGORY_CODES]
     ctx = [F.min(c).alias(c) for c in CONTEXT]
-    return rows.groupBy(*keys, "timestamp").agg(*codes, *ctx)
+    return cells.groupBy(*keys, "timestamp").agg(*codes, *ctx)
 
 
 def with_delay_label(wide: DataFrame, seed: int = config.NOISE_SEED,
@@ -214,8 +236,7 @@ def filled_grid(rows: DataFrame, keys: Sequence[str], seed: int = config.NOISE_S
                 amplitude: float = config.NOISE_AMPLITUDE) -> DataFrame:
     """Accepted series on their hourly grid with measures interpolated, context back-filled,
     rain type imputed, calendar features and lags; before the final back-fill."""
-    ok = accepted(rows, keys)
-    hourly = resample_first(with_delay_label(pivot_wide(ok, keys), seed, amplitude), keys)
+    hourly = resample_first(with_delay_label(pivot_wide(accepted_cells(rows, keys), keys), seed, amplitude), keys)
     grid = hourly_grid(hourly, keys)
     filled = interpolate(grid, keys, config.INTERPOLATED_MEASURES + ("delay_hours",))
     ctx = [backfill(c, keys).alias(c) for c in CONTEXT]

@@ -222,19 +222,19 @@ def city_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_measures_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per accepted city and observation time, one column per category."""
-    wide = ser.pivot_wide(ser.accepted(_rows(spark, data_dir), CITY), CITY)
+    wide = ser.pivot_wide(ser.accepted_cells(_rows(spark, data_dir), CITY), CITY)
     return wide.select("city", "timestamp", *ser.MEASURES)
 
 
 def delay_label(spark: SparkSession, data_dir: str, seed: int = config.NOISE_SEED,
                 amplitude: float = config.NOISE_AMPLITUDE) -> DataFrame:
     """The synthetic delay label of each wide row, before any filling."""
-    wide = ser.pivot_wide(ser.accepted(_rows(spark, data_dir), CITY), CITY)
+    wide = ser.pivot_wide(ser.accepted_cells(_rows(spark, data_dir), CITY), CITY)
     return ser.with_delay_label(wide, seed, amplitude).select("city", "timestamp", "rule", "noise", "delay_hours")
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = ser.pivot_wide(ser.accepted(_rows(spark, data_dir), CITY), CITY)
+    wide = ser.pivot_wide(ser.accepted_cells(_rows(spark, data_dir), CITY), CITY)
     return ser.resample_first(ser.with_delay_label(wide), CITY)
 
 
