@@ -110,3 +110,24 @@ def test_payload_rows_match_by_name(spark):
         assert (r.timestamp, r.city, r.reh, r.hour, r.delay_hours) == (
             datetime(2025, 3, 27, 1), "Saebyeol", 54.0, 1.0, 0.25)
     assert rows[8].delay_hours is None and rows[8].reh == 54.0
+
+
+def test_fetch_runs_the_client_per_cell_and_keeps_timeouts(spark):
+    from gridcast.sources import fetch
+
+    def fake_client(nx, ny, base_date, base_time):
+        # Made-up client: one cell times out, the others answer with one item.
+        if nx == 2:
+            return None, None
+        item = {"baseDate": base_date, "baseTime": base_time, "category": "T1H", "nx": nx, "ny": ny,
+                "obsrValue": "1.5"}
+        return 200, envelope(items=[item])
+
+    cells = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (3, 3)], "nx int, ny int")
+    got = fetch.fetch_responses(fetch.hour_requests(cells, "20250313", "0100"), fake_client, partitions=2)
+    rows = {r.nx: r for r in got.collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert rows[2].http_status is None and rows[2].body is None
+    status = {r.nx: r.status for r in responses.fetch_status(got).collect()}
+    assert status == {1: "ok", 2: "timeout", 3: "ok"}
+    assert responses.items(got).count() == 2
