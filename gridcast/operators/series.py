@@ -20,6 +20,7 @@ running frame over descending time instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,33 @@ from pyspark.sql import functions as F
 from gridcast import config
 from gridcast.functions.columns import (
     cos_hour, delay_noise, delay_rule, hour_start, hours_since_epoch, obs_time, sin_hour,
-    weekday_code, weekend_flag,
+    weekday_name,
 )
 
 MEASURES = tuple(c.lower() for c in config.CATEGORY_CODES)
 CONTEXT = ("nx", "ny", "admin_district_code")
 
 
+@dataclass(frozen=True)
+class SeriesOptions:
+    """Choices where the default differs from the original application's literal behaviour.
+
+    fill: "time" interpolates measures linearly in elapsed time; "bfill" back-fills
+      them from the next observed hour (the label is interpolated either way).
+    calendar: "timestamp" derives hour, day and weekday from each grid timestamp;
+      "filled" interpolates the hour as a number and back-fills day and weekday
+      from the next observed hour.
+    vocabulary: "full" codes weekdays by their place in the alphabetical week;
+      "observed" codes them among the weekday names the series holds.
+    """
+    fill: str = "time"
+    calendar: str = "timestamp"
+    vocabulary: str = "full"
+
+
+DEFAULT_OPTIONS = SeriesOptions()
+
+
 def _past(keys: Sequence[str], order: str = "timestamp") -> Window:
     return Window.partitionBy(*keys).orderBy(F.col(order).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -196,16 +217,26 @@ def impute_mode(grid: DataFrame, keys: Sequence[str], column: str = "pty") -> Da
     return grid.withColumn(column, F.coalesce(F.col(column), mode))
 
 
-def with_calendar(grid: DataFrame) -> DataFrame:
-    """Calendar and cyclical features from the grid timestamp (never interpolated)."""
-    return (
-        grid.withColumn("day", F.dayofmonth("timestamp"))
-        .withColumn("hour", F.hour("timestamp"))
+def with_calendar(grid: DataFrame, keys: Sequence[str] = (), options: SeriesOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Calendar and cyclical features, from the grid timestamp by default (never interpolated)."""
+    if options.calendar == "filled":
+        hour, day, weekday = F.col("_hour"), F.col("_day"), F.col("_weekday")
+    else:
+        hour, day, weekday = F.hour("timestamp"), F.dayofmonth("timestamp"), weekday_name("timestamp")
+    if options.vocabulary == "observed":
+        code = F.dense_rank().over(Window.partitionBy(*keys).orderBy(weekday)) - 1
+    else:
+        vocab = F.array(*[F.lit(d) for d in config.WEEKDAY_VOCABULARY])
+        code = F.array_position(vocab, weekday) - 1
+    out = (
+        grid.withColumn("hour", hour)
+        .withColumn("day", day)
         .withColumn("sin_hour", sin_hour("hour"))
         .withColumn("cos_hour", cos_hour("hour"))
-        .withColumn("is_weekend", weekend_flag("timestamp"))
-        .withColumn("day_of_week_encoded", weekday_code("timestamp"))
+        .withColumn("is_weekend", weekday.isin(*config.WEEKEND_DAYS).cast("int"))
+        .withColumn("day_of_week_encoded", code.cast("short"))
     )
+    return out.drop("_hour", "_day", "_weekday")
 
 
 def with_holiday_flag(grid: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -233,21 +264,29 @@ def with_lags(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def filled_grid(rows: DataFrame, keys: Sequence[str], seed: int = config.NOISE_SEED,
-                amplitude: float = config.NOISE_AMPLITUDE) -> DataFrame:
+                amplitude: float = config.NOISE_AMPLITUDE, options: SeriesOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Accepted series on their hourly grid with measures interpolated, context back-filled,
     rain type imputed, calendar features and lags; before the final back-fill."""
     hourly = resample_first(with_delay_label(pivot_wide(accepted_cells(rows, keys), keys), seed, amplitude), keys)
+    calendar_filled = options.calendar == "filled"
+    if calendar_filled:
+        hourly = (hourly.withColumn("_hour", F.hour("hour_start").cast("double"))
+                  .withColumn("_day", F.dayofmonth("hour_start"))
+                  .withColumn("_weekday", weekday_name("hour_start")))
     grid = hourly_grid(hourly, keys)
-    filled = interpolate(grid, keys, config.INTERPOLATED_MEASURES + ("delay_hours",))
-    ctx = [backfill(c, keys).alias(c) for c in CONTEXT]
-    filled = filled.select(*[c for c in filled.columns if c not in CONTEXT], *ctx)
-    return with_lags(with_calendar(impute_mode(filled, keys)), keys)
+    interpolated = ["delay_hours"] + (list(config.INTERPOLATED_MEASURES) if options.fill == "time" else [])
+    interpolated += ["_hour"] if calendar_filled else []
+    filled = interpolate(grid, keys, interpolated)
+    back = list(CONTEXT) + (list(config.INTERPOLATED_MEASURES) if options.fill == "bfill" else [])
+    back += ["_day", "_weekday"] if calendar_filled else []
+    filled = filled.select(*[c for c in filled.columns if c not in back], *[backfill(c, keys).alias(c) for c in back])
+    return with_lags(with_calendar(impute_mode(filled, keys), keys, options), keys)
 
 
 def feature_rows(rows: DataFrame, keys: Sequence[str], seed: int = config.NOISE_SEED,
-                 amplitude: float = config.NOISE_AMPLITUDE) -> DataFrame:
+                 amplitude: float = config.NOISE_AMPLITUDE, options: SeriesOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Stored-feature rows (18 columns plus any extra keys) for every accepted series."""
-    grid = filled_grid(rows, keys, seed, amplitude)
+    grid = filled_grid(rows, keys, seed, amplitude, options)
     extra = [k for k in keys if k != "city"]
     value_cols = [c for c in config.FEATURE_TABLE_COLUMNS if c not in ("timestamp", "city")]
     final = grid.select(

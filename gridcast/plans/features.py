@@ -272,7 +272,7 @@ def impute_pty_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, cyclical-hour and holiday features of every grid hour."""
     w = Warehouse(spark, data_dir)
-    g = ser.with_holiday_flag(ser.with_calendar(_grid(spark, data_dir)), w.read("holiday_calendar"))
+    g = ser.with_holiday_flag(ser.with_calendar(_grid(spark, data_dir), CITY), w.read("holiday_calendar"))
     return g.select("city", "timestamp", "day", "hour", "sin_hour", "cos_hour", "is_weekend",
                     "day_of_week_encoded", "is_holiday")
 

@@ -118,3 +118,24 @@ def test_chronological_split_counts(spark):
         last_train = max(r.timestamp for r in split if r.split == "train")
         assert all(r.timestamp > last_train for r in split if r.split == "test")
         assert all(r.train_end == last_train for r in split)
+
+
+def _column(out, name):
+    return [r[name] for r in out.orderBy("timestamp").collect()]
+
+
+def test_literal_calendar_option(spark):
+    opts = ser.SeriesOptions(calendar="filled")
+    out = ser.feature_rows(series_rows(spark), ["city"], amplitude=0.0, options=opts)
+    assert _column(out, "hour") == [22, 15, 8, 1, 2]
+    assert _column(out, "day") == [28, 1, 1, 1, 1]
+    assert _column(out, "is_weekend") == [0, 1, 1, 1, 1]
+    observed = ser.feature_rows(series_rows(spark), ["city"], amplitude=0.0,
+                                options=ser.SeriesOptions(calendar="filled", vocabulary="observed"))
+    assert _column(observed, "day_of_week_encoded") == [0, 1, 1, 1, 1]
+
+
+def test_literal_backfill_option(spark):
+    out = ser.feature_rows(series_rows(spark), ["city"], amplitude=0.0, options=ser.SeriesOptions(fill="bfill"))
+    assert _column(out, "reh") == [60.0, 90.0, 90.0, 90.0, 90.0]
+    assert [round(v, 9) for v in _column(out, "delay_hours")] == [0.0, 0.5, 1.0, 1.5, 0.75]
