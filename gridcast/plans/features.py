@@ -34,13 +34,30 @@ def _hour():
     return F.expr("INTERVAL 1 HOUR")
 
 
-def star_rows(w: Warehouse) -> DataFrame:
-    """Denormalised star rows in long form for series building."""
-    star = wh.denormalize(w.read("fact_weather_measurement"), w.read("dim_date"), w.read("dim_time"),
-                          w.read("dim_location"), w.read("dim_category"))
+def star_rows(w: Warehouse, first_date=None, last_date=None) -> DataFrame:
+    """Denormalised star rows in long form for series building.
+
+    An optional date range is applied to the date dimension before the join,
+    so only facts of those dates reach the series builder.
+    """
+    dim_date = w.read("dim_date")
+    if first_date is not None:
+        dim_date = dim_date.where(F.col("base_date") >= F.lit(first_date))
+    if last_date is not None:
+        dim_date = dim_date.where(F.col("base_date") <= F.lit(last_date))
+    facts = w.read("fact_weather_measurement")
+    if first_date is not None or last_date is not None:
+        facts = facts.join(F.broadcast(dim_date.select("date_id")), "date_id", "left_semi")
+    star = wh.denormalize(facts, dim_date, w.read("dim_time"), w.read("dim_location"), w.read("dim_category"))
     return ser.star_series_rows(star)
 
 
+def window_dates(first_hour: datetime, last_hour: datetime,
+                 hours: int = config.TRAILING_HOURS) -> tuple:
+    """Dates whose observations can fall in trailing windows ending from first_hour to last_hour."""
+    return (first_hour - timedelta(hours=hours - 1)).date(), last_hour.date()
+
+
 def _as_ts(value: str | datetime) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
 
@@ -150,7 +167,11 @@ def run_build_features(w: Warehouse) -> dict[str, DataFrame]:
 def run_hourly_features(w: Warehouse, as_of: str | datetime | None = None) -> dict[str, DataFrame]:
     """The latest hour's features per city from the trailing window; absent rows are appended."""
     run = uuid.uuid4().hex[:12]
-    rows = trailing_rows(star_rows(w), as_of)
+    if as_of is not None:
+        h = _as_ts(as_of).replace(minute=0, second=0, microsecond=0)
+        rows = trailing_rows(star_rows(w, *window_dates(h, h)), h)
+    else:
+        rows = trailing_rows(star_rows(w), as_of)
     _record_rejects(w, rows, WINDOW, run)
     feats = ser.latest_per_series(ser.feature_rows(rows, WINDOW), WINDOW)
     return insert_absent_features(w, feats, run)

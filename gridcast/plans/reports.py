@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gridcast import config, schemas
 from gridcast.functions.columns import hour_start, weekend_flag
-from gridcast.operators import series as ser
 from gridcast.operators import warehouse as wh
 from gridcast.session import new_work_dir, path_exists
 from gridcast.sources.tables import Warehouse
@@ -21,7 +20,11 @@ _INT_FEATURES = ("day", "hour", "is_weekend", "day_of_week_encoded")
 def latest_features_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's most recent stored feature row, unchanged."""
     feats = Warehouse(spark, data_dir).read("feature_delays")
-    return ser.latest_per_series(feats, ["city"]).select(*config.FEATURE_TABLE_COLUMNS)
+    others = [c for c in config.FEATURE_TABLE_COLUMNS if c != "city"]
+    # A partial aggregate: each task keeps its latest row per city before the shuffle.
+    latest = feats.groupBy("city").agg(F.max_by(F.struct(*others), F.col("timestamp")).alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) if c != "city" else F.col("city")
+                           for c in config.FEATURE_TABLE_COLUMNS])
 
 
 def _missing(c: str):
