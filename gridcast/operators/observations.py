@@ -4,14 +4,14 @@ A staging row becomes a candidate fact when its item JSON parses, it has a
 date, its category is a current code (exact text) and its value is a finite
 decimal that fits decimal(10,2). Candidates sharing a natural key
 (date, padded time, cell, code) keep the first arrival: the lowest
-(load_timestamp, staging_id). All reductions here are algebraic aggregates,
+(load_timestamp, staging_id), a row with an unknown load time ranking last. All reductions here are algebraic aggregates,
 so Spark combines them map-side before the shuffle and a hot cell never
 lands in one task unreduced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import measure_value, obs_time, padded_time
@@ -69,9 +69,14 @@ def candidates(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     return parse_staging(staging, dim_category).where(F.col("reason").isNull())
 
 
+def arrival_order() -> Column:
+    """Order in which staging rows arrived: by load time with unknown load times last, then by id."""
+    return F.struct(F.col("load_timestamp").isNull().alias("_unknown"), "load_timestamp", "staging_id")
+
+
 def first_arrivals(cands: DataFrame) -> DataFrame:
     """One row per natural key: the first arrival's value and id, plus how many rows share it."""
-    first = F.min(F.struct("load_timestamp", "staging_id", "measurement_value"))
+    first = F.min(F.struct(arrival_order().alias("_order"), "staging_id", "measurement_value"))
     return (
         cands.groupBy(*NATURAL_KEY)
         .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
@@ -86,7 +91,7 @@ def first_arrivals(cands: DataFrame) -> DataFrame:
 
 def value_corrections(cands: DataFrame) -> DataFrame:
     """Natural keys whose candidates disagree: the kept first value and the latest one."""
-    order = F.struct("load_timestamp", "staging_id")
+    order = arrival_order()
     return (
         cands.groupBy(*NATURAL_KEY)
         .agg(

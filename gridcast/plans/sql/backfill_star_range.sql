@@ -18,8 +18,8 @@ WITH cats AS (
   SELECT c.* FROM c JOIN cats USING (category_code) WHERE measurement_value IS NOT NULL
 ), winners AS (
   SELECT base_date, base_time, nx, ny, category_code,
-    arg_min(measurement_value, (load_timestamp, staging_id)) AS measurement_value,
-    arg_min(staging_id, (load_timestamp, staging_id)) AS staging_id
+    arg_min(measurement_value, (load_timestamp IS NULL, coalesce(load_timestamp, TIMESTAMP '0001-01-01'), staging_id)) AS measurement_value,
+    arg_min(staging_id, (load_timestamp IS NULL, coalesce(load_timestamp, TIMESTAMP '0001-01-01'), staging_id)) AS staging_id
   FROM cand GROUP BY base_date, base_time, nx, ny, category_code
 ), stored AS (
   SELECT d.base_date, t.base_time, l.nx, l.ny, k.category_code

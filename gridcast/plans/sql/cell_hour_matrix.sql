@@ -16,7 +16,7 @@ WITH cats AS (
   SELECT c.* FROM c JOIN cats USING (category_code) WHERE measurement_value IS NOT NULL
 ), dedup AS (
   SELECT base_date, base_time, nx, ny, category_code,
-    arg_min(measurement_value, (load_timestamp, staging_id)) AS measurement_value
+    arg_min(measurement_value, (load_timestamp IS NULL, coalesce(load_timestamp, TIMESTAMP '0001-01-01'), staging_id)) AS measurement_value
   FROM cand GROUP BY base_date, base_time, nx, ny, category_code
 ), timed AS (
   SELECT *, CAST(base_date AS TIMESTAMP) + to_hours(CAST(substr(base_time, 1, 2) AS INTEGER))

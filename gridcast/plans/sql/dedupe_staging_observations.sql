@@ -1,4 +1,4 @@
--- One observation per natural key among candidate rows; the lowest (load_timestamp, staging_id) wins.
+-- One observation per natural key among candidate rows; the lowest (load_timestamp IS NULL, coalesce(load_timestamp, TIMESTAMP '0001-01-01'), staging_id) wins.
 WITH cats AS (
   SELECT category_code FROM dim_category WHERE is_current GROUP BY category_code
 ), p AS (
@@ -16,8 +16,8 @@ WITH cats AS (
   SELECT c.* FROM c JOIN cats USING (category_code) WHERE measurement_value IS NOT NULL
 )
 SELECT base_date, base_time, nx, ny, category_code,
-  arg_min(measurement_value, (load_timestamp, staging_id)) AS measurement_value,
-  arg_min(staging_id, (load_timestamp, staging_id)) AS staging_id,
+  arg_min(measurement_value, (load_timestamp IS NULL, coalesce(load_timestamp, TIMESTAMP '0001-01-01'), staging_id)) AS measurement_value,
+  arg_min(staging_id, (load_timestamp IS NULL, coalesce(load_timestamp, TIMESTAMP '0001-01-01'), staging_id)) AS staging_id,
   count(*) AS copies
 FROM cand
 GROUP BY base_date, base_time, nx, ny, category_code
