@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridcast import config, schemas
 from gridcast.functions.columns import hour_start, weekend_flag
 from gridcast.operators import warehouse as wh
+from gridcast.plans.features import star_rows
 from gridcast.session import new_work_dir, path_exists
 from gridcast.sources.tables import Warehouse
 
@@ -218,3 +219,19 @@ def ensure_tables(w: Warehouse) -> DataFrame:
 def create_missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the pipeline's tables with their declared schemas where they do not exist yet."""
     return ensure_tables(Warehouse(spark, data_dir, new_work_dir(spark, "tables")))
+
+
+def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: the latest observed hour in the star, the latest stored feature row, and the lag between.
+
+    A growing lag means the hourly feature job has stopped keeping up. Both
+    sides are one-row-per-city aggregates, so the outer join is tiny.
+    """
+    w = Warehouse(spark, data_dir)
+    observed = star_rows(w).groupBy("city").agg(F.max(hour_start("timestamp")).alias("latest_observation"))
+    stored = w.read("feature_delays").groupBy("city").agg(F.max("timestamp").alias("latest_feature"))
+    joined = observed.join(stored, "city", "full")
+    return joined.select(
+        "city", "latest_observation", "latest_feature",
+        F.timestamp_diff("HOUR", F.col("latest_feature"), F.col("latest_observation")).alias("lag_hours"),
+    )
