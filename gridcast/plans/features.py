@@ -137,7 +137,14 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
     each read back from its written copy so later reads do not recompute.
     """
     computed = w.write_result(f"features-{run}", computed.select(*FEATURE_COLUMNS))
-    stored_keys = w.read("feature_delays").select("timestamp", "city").distinct()
+    stored_keys = w.read("feature_delays").select("timestamp", "city")
+    span = computed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    if span is not None and span["lo"] is not None:
+        # Only stored rows in the computed time range can collide; the range filter reaches the scan.
+        lo = F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(span["hi"].isoformat(sep=" ")).cast("timestamp_ntz")
+        stored_keys = stored_keys.where(F.col("timestamp").between(lo, hi))
+    stored_keys = stored_keys.distinct()
     absent = w.write_result(f"absent-{run}", computed.join(stored_keys, ["timestamp", "city"], "left_anti"))
     stored_count = w.read("feature_delays").agg(F.count(F.lit(1)).alias("stored"))
     counts = (

@@ -18,7 +18,7 @@ from gridcast.sources.tables import Warehouse
 
 def staging_unprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows not yet loaded into the star schema (processed exactly false)."""
-    return obs.unprocessed(Warehouse(spark, data_dir).staging())
+    return Warehouse(spark, data_dir).unprocessed()
 
 
 def parse_staging_values(spark: SparkSession, data_dir: str) -> DataFrame:

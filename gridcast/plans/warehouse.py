@@ -121,7 +121,7 @@ def new_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse
 
 def run_star_load(w: Warehouse) -> DataFrame:
     """Load every staging row whose processed flag is exactly false."""
-    return load_batch(w, obs.unprocessed(w.staging()))
+    return load_batch(w, w.unprocessed())
 
 
 def run_star_backfill(w: Warehouse, from_date: str | None = None, to_date: str | None = None) -> DataFrame:
@@ -164,25 +164,25 @@ def fact_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New date-dimension rows the unprocessed staging batch introduces."""
     w = Warehouse(spark, data_dir)
-    return new_members(w, obs.unprocessed(w.staging())).dates
+    return new_members(w, w.unprocessed()).dates
 
 
 def dim_time_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New time-of-day dimension rows the unprocessed staging batch introduces."""
     w = Warehouse(spark, data_dir)
-    return new_members(w, obs.unprocessed(w.staging())).times
+    return new_members(w, w.unprocessed()).times
 
 
 def dim_location_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New location-dimension rows for cells first seen in the unprocessed batch."""
     w = Warehouse(spark, data_dir)
-    return new_members(w, obs.unprocessed(w.staging())).locations
+    return new_members(w, w.unprocessed()).locations
 
 
 def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate facts of the unprocessed batch with their four ids, or resolved = false."""
     w = Warehouse(spark, data_dir)
-    batch = obs.unprocessed(w.staging())
+    batch = w.unprocessed()
     members = new_members(w, batch)
     dim_date = w.read("dim_date").unionByName(members.dates)
     dim_time = w.read("dim_time").unionByName(members.times)

@@ -77,6 +77,19 @@ class Warehouse:
             .select(*schemas.STAGING_WEATHER.fieldNames())
         )
 
+    def unprocessed(self) -> DataFrame:
+        """Staging rows still waiting to be loaded: flag exactly false and not marked since.
+
+        The flag filter reaches the Parquet scan, and only the narrow list of
+        marked ids is joined, so the wide staging rows are never shuffled to
+        find the (small) increment.
+        """
+        raw = self.read("staging_weather").where(F.col("processed") == F.lit(False))
+        if not (self.root and path_exists(self.spark, f"{self.root}/staging_processed")):
+            return raw
+        done = self.spark.read.schema(PROCESSED_IDS).parquet(f"{self.root}/staging_processed")
+        return raw.join(done, "staging_id", "left_anti")
+
     def append(self, name: str, df: DataFrame, lineage: tuple[str, ...] = ()) -> None:
         """Append rows to a table as one atomic write job.
 
