@@ -40,7 +40,7 @@ def _fails(cond):
 
 
 def feature_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored feature rows breaking the feature contract, with every reason that applies."""
+    """Stored feature rows breaking the stored-feature rules, with every reason that applies."""
     f = Warehouse(spark, data_dir).read("feature_delays")
     w = Window.partitionBy("city").orderBy("timestamp")
     f = (

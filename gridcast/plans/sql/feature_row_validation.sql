@@ -1,4 +1,4 @@
--- Stored feature rows failing the feature contract, with every failed check in order.
+-- Stored feature rows breaking the stored-feature rules, with every failed check in order.
 WITH f AS (
   SELECT *,
     lag(timestamp) OVER w AS prev_ts, lag(pty) OVER w AS prev_pty, lag(delay_hours) OVER w AS prev_delay
