@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from gridcast import config
 from gridcast.plans.warehouse import new_warehouse
 from gridcast.session import path_exists
+from gridcast.sources import fetch as api
 from gridcast.sources import responses as resp
 from gridcast.sources.tables import Warehouse
 
@@ -69,6 +70,21 @@ def _offset(zone: str) -> timedelta:
     return sign * timedelta(hours=int(hh), minutes=int(mm))
 
 
+def run_fetch_and_stage(w: Warehouse, cells: DataFrame, base_date: str, base_time: str, client: api.Fetch,
+                        load_timestamp: datetime | None = None) -> DataFrame:
+    """Fetch one hour for every grid cell, land the responses, then stage their items.
+
+    The fetches run on the executors; the landed responses are appended to
+    weather_responses before staging, so a failed staging step can be rerun
+    from what was landed without calling the API again.
+    """
+    top = w.read("weather_responses").agg(F.coalesce(F.max("response_id"), F.lit(0)).alias("top")).first()["top"]
+    requests = api.hour_requests(cells, base_date, base_time, first_id=int(top) + 1)
+    fetched = w.write_result(f"fetched-{uuid.uuid4().hex[:12]}", api.fetch_responses(requests, client))
+    w.append("weather_responses", fetched)
+    return run_ingest(w, load_timestamp)
+
+
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every item of every usable landed response (appended to staging_weather)."""
     return run_ingest(new_warehouse(spark, data_dir, "ingest"))

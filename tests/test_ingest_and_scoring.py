@@ -131,3 +131,22 @@ def test_fetch_runs_the_client_per_cell_and_keeps_timeouts(spark):
     status = {r.nx: r.status for r in responses.fetch_status(got).collect()}
     assert status == {1: "ok", 2: "timeout", 3: "ok"}
     assert responses.items(got).count() == 2
+
+
+def test_fetch_land_and_stage(spark, tmp_path):
+    root = f"{shared_dir(spark)}/tests/{uuid.uuid4().hex}"
+    base = str(tmp_path / "empty")
+    w = Warehouse(spark, base, root)
+
+    def fake_client(nx, ny, base_date, base_time):
+        # Made-up client answering every cell with the three sample items.
+        items = [dict(item, nx=nx, ny=ny) for item in ITEMS]
+        return 200, envelope(items=items)
+
+    cells = spark.createDataFrame([(61, 127), (86, 106)], "nx int, ny int")
+    staged = ingest.run_fetch_and_stage(w, cells, "20250313", "0000", fake_client, datetime(2025, 3, 13, 0, 10))
+    assert staged.count() == 6
+    assert w.read("weather_responses").count() == 2
+    again = ingest.run_fetch_and_stage(w, cells, "20250313", "0100", fake_client, datetime(2025, 3, 13, 1, 10))
+    assert again.count() == 6 and w.read("staging_weather").count() == 12
+    assert w.read("staging_weather").select("staging_id").distinct().count() == 12
