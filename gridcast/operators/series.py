@@ -124,14 +124,20 @@ def quarantine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _rejected(cell_values(rows, keys), keys)
 
 
-def accepted_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rejected_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Quarantined series computed from already reduced cell values."""
+    return _rejected(cells, keys)
+
+
+def accepted_cells(rows: DataFrame, keys: Sequence[str], cells: DataFrame | None = None) -> DataFrame:
     """Cell values of the series that pass quarantine.
 
     Both sides of the anti-join are grouped by the series keys, so the cells
     are hash-partitioned by series once here, and the pivot, resample and
     every window after it reuse that partitioning without another shuffle.
+    Pass ``cells`` when they are already computed (and persisted) for a report.
     """
-    cells = cell_values(rows, keys)
+    cells = cell_values(rows, keys) if cells is None else cells
     return cells.join(_rejected(cells, keys).select(*keys), list(keys), "left_anti")
 
 
@@ -264,10 +270,12 @@ def with_lags(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def filled_grid(rows: DataFrame, keys: Sequence[str], seed: int = config.NOISE_SEED,
-                amplitude: float = config.NOISE_AMPLITUDE, options: SeriesOptions = DEFAULT_OPTIONS) -> DataFrame:
+                amplitude: float = config.NOISE_AMPLITUDE, options: SeriesOptions = DEFAULT_OPTIONS,
+                cells: DataFrame | None = None) -> DataFrame:
     """Accepted series on their hourly grid with measures interpolated, context back-filled,
     rain type imputed, calendar features and lags; before the final back-fill."""
-    hourly = resample_first(with_delay_label(pivot_wide(accepted_cells(rows, keys), keys), seed, amplitude), keys)
+    ok = accepted_cells(rows, keys, cells)
+    hourly = resample_first(with_delay_label(pivot_wide(ok, keys), seed, amplitude), keys)
     calendar_filled = options.calendar == "filled"
     if calendar_filled:
         hourly = (hourly.withColumn("_hour", F.hour("hour_start").cast("double"))
@@ -284,9 +292,10 @@ def filled_grid(rows: DataFrame, keys: Sequence[str], seed: int = config.NOISE_S
 
 
 def feature_rows(rows: DataFrame, keys: Sequence[str], seed: int = config.NOISE_SEED,
-                 amplitude: float = config.NOISE_AMPLITUDE, options: SeriesOptions = DEFAULT_OPTIONS) -> DataFrame:
+                 amplitude: float = config.NOISE_AMPLITUDE, options: SeriesOptions = DEFAULT_OPTIONS,
+                 cells: DataFrame | None = None) -> DataFrame:
     """Stored-feature rows (18 columns plus any extra keys) for every accepted series."""
-    grid = filled_grid(rows, keys, seed, amplitude, options)
+    grid = filled_grid(rows, keys, seed, amplitude, options, cells)
     extra = [k for k in keys if k != "city"]
     value_cols = [c for c in config.FEATURE_TABLE_COLUMNS if c not in ("timestamp", "city")]
     final = grid.select(

@@ -15,6 +15,7 @@ import uuid
 from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,17 +159,28 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
     return {"computed": computed, "inserted": absent, "counts": counts}
 
 
-def _record_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> None:
-    ser.quarantine(rows, keys).withColumn("run", F.lit(run)).write.mode("append").parquet(
+def _build_with_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> tuple[DataFrame, DataFrame]:
+    """Feature rows of every accepted series, recording the rejected series as a side output.
+
+    The reduced cells feed both the reject report and the build, so they are
+    persisted (memory, then local disk) for the two uses instead of scanning
+    the star twice; losing a cached block only means recomputing it. Returns
+    the feature rows and the persisted cells, to unpersist once written.
+    """
+    cells = ser.cell_values(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    ser.rejected_cells(cells, keys).withColumn("run", F.lit(run)).write.mode("append").parquet(
         f"{w.root}/feature_rejects")
+    return ser.feature_rows(rows, keys, cells=cells), cells
 
 
 def run_build_features(w: Warehouse) -> dict[str, DataFrame]:
     """Features for every city over all stored facts; absent rows are appended."""
     run = uuid.uuid4().hex[:12]
-    rows = star_rows(w)
-    _record_rejects(w, rows, CITY, run)
-    return insert_absent_features(w, ser.feature_rows(rows, CITY), run)
+    feats, cells = _build_with_rejects(w, star_rows(w), CITY, run)
+    try:
+        return insert_absent_features(w, feats, run)
+    finally:
+        cells.unpersist()
 
 
 def run_hourly_features(w: Warehouse, as_of: str | datetime | None = None) -> dict[str, DataFrame]:
@@ -179,9 +191,11 @@ def run_hourly_features(w: Warehouse, as_of: str | datetime | None = None) -> di
         rows = trailing_rows(star_rows(w, *window_dates(h, h)), h)
     else:
         rows = trailing_rows(star_rows(w), as_of)
-    _record_rejects(w, rows, WINDOW, run)
-    feats = ser.latest_per_series(ser.feature_rows(rows, WINDOW), WINDOW)
-    return insert_absent_features(w, feats, run)
+    feats, cells = _build_with_rejects(w, rows, WINDOW, run)
+    try:
+        return insert_absent_features(w, ser.latest_per_series(feats, WINDOW), run)
+    finally:
+        cells.unpersist()
 
 
 def run_replay(w: Warehouse, start: str | datetime | None = None,
