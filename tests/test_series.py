@@ -139,3 +139,18 @@ def test_literal_backfill_option(spark):
     out = ser.feature_rows(series_rows(spark), ["city"], amplitude=0.0, options=ser.SeriesOptions(fill="bfill"))
     assert _column(out, "reh") == [60.0, 90.0, 90.0, 90.0, 90.0]
     assert [round(v, 9) for v in _column(out, "delay_hours")] == [0.0, 0.5, 1.0, 1.5, 0.75]
+
+
+def test_hourly_job_with_as_of_prunes_dates_without_changing_rows(spark, sf001):
+    import uuid
+
+    from gridcast.session import shared_dir
+    from gridcast.sources.tables import Warehouse
+
+    w = Warehouse(spark, sf001, f"{shared_dir(spark)}/tests/{uuid.uuid4().hex}")
+    for h in (datetime(2025, 2, 10, 1), datetime(2025, 3, 1, 0), datetime(2025, 3, 19, 9)):
+        pruned = feat.run_hourly_features(w, h)["computed"]
+        full = feat.hourly_features(feat.star_rows(Warehouse(spark, sf001)), h)
+        cols = feat.FEATURE_COLUMNS
+        assert pruned.select(*cols).exceptAll(full.select(*cols)).count() == 0
+        assert full.select(*cols).exceptAll(pruned.select(*cols)).count() == 0
