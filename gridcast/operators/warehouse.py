@@ -21,9 +21,9 @@ FACT_IDS = ("date_id", "time_id", "location_id", "category_id")
 
 def _next_ids(members: DataFrame, stored: DataFrame, id_col: str, order: list[str]) -> DataFrame:
     """Give new members ids after the largest stored id, in natural-key order."""
-    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top"))
+    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
     rank = F.row_number().over(Window.orderBy(*order))
-    return members.crossJoin(F.broadcast(top)).withColumn(id_col, F.col("_top") + rank).drop("_top")
+    return members.withColumn(id_col, top + rank)
 
 
 def new_date_members(batch: DataFrame, dim_date: DataFrame, holidays: DataFrame) -> DataFrame:

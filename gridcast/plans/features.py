@@ -83,8 +83,8 @@ def _with_window_end(rows: DataFrame, as_of: str | datetime | None) -> DataFrame
     if as_of is not None:
         h = _as_ts(as_of).replace(minute=0, second=0, microsecond=0)
         return rows.withColumn("window_end", F.lit(h.isoformat(sep=" ")).cast("timestamp_ntz"))
-    latest = rows.agg(F.max(hour_start("timestamp")).alias("window_end"))
-    return rows.crossJoin(F.broadcast(latest))
+    latest = rows.agg(F.max(hour_start("timestamp"))).scalar()
+    return rows.withColumn("window_end", latest)
 
 
 def trailing_rows(rows: DataFrame, as_of: str | datetime | None = None,
@@ -120,8 +120,8 @@ def replay_features(rows: DataFrame, start: str | datetime | None = None,
         win = win.where(F.col("window_end") <= F.lit(_as_ts(end).isoformat(sep=" ")).cast("timestamp_ntz"))
     else:
         # The schedule never ran past the latest observed hour.
-        last = rows.agg(F.max(hour_start("timestamp")).alias("_last"))
-        win = win.crossJoin(F.broadcast(last)).where(F.col("window_end") <= F.col("_last")).drop("_last")
+        last = rows.agg(F.max(hour_start("timestamp"))).scalar()
+        win = win.where(F.col("window_end") <= last)
     latest = ser.latest_per_series(ser.feature_rows(win, WINDOW), WINDOW)
     others = [c for c in FEATURE_COLUMNS if c not in ("timestamp", "city")]
     first = F.min_by(F.struct(*others), F.col("window_end"))
@@ -147,13 +147,10 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
         stored_keys = stored_keys.where(F.col("timestamp").between(lo, hi))
     stored_keys = stored_keys.distinct()
     absent = w.write_result(f"absent-{run}", computed.join(stored_keys, ["timestamp", "city"], "left_anti"))
-    stored_count = w.read("feature_delays").agg(F.count(F.lit(1)).alias("stored"))
-    counts = (
-        computed.agg(F.count(F.lit(1)).alias("offered"))
-        .crossJoin(absent.agg(F.count(F.lit(1)).alias("inserted")))
-        .crossJoin(stored_count)
-        .select("offered", "inserted", (F.col("stored") + F.col("inserted")).alias("total"))
-    )
+    inserted = absent.agg(F.count(F.lit(1))).scalar()
+    stored = w.read("feature_delays").agg(F.count(F.lit(1))).scalar()
+    counts = computed.agg(F.count(F.lit(1)).alias("offered")).select(
+        "offered", inserted.alias("inserted"), (stored + inserted).alias("total"))
     counts = w.write_result(f"counts-{run}", counts)
     w.append("feature_delays", absent)
     return {"computed": computed, "inserted": absent, "counts": counts}

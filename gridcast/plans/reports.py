@@ -174,14 +174,14 @@ def constraint_violations(w: Warehouse) -> DataFrame:
         base = df.agg(*checks)
         dup = (
             df.where(~any_null).groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("pk_duplicate"))
+            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long"))
         )
-        row = base.crossJoin(dup)
+        extra = [dup.scalar().alias("pk_duplicate")]
         if table == "fact_weather_measurement":
             for name, (dim, key) in _FOREIGN_KEYS.items():
-                missing = df.join(w.read(dim).select(key).distinct(), key, "left_anti").agg(
-                    F.count(F.lit(1)).alias(name))
-                row = row.crossJoin(missing)
+                missing = df.join(w.read(dim).select(key).distinct(), key, "left_anti").agg(F.count(F.lit(1)))
+                extra.append(missing.scalar().alias(name))
+        row = base.select("*", *extra)
         names = [c for c in row.columns]
         stacked = row.select(F.explode(F.array(*[
             F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("violations")) for n in names

@@ -8,7 +8,7 @@ as the envelope and its result code is "00".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.schemas import ITEM_CELL, ITEM_TEXT, RESPONSE_ENVELOPE
@@ -81,20 +81,20 @@ def unusable(responses: DataFrame) -> DataFrame:
 ITEMS_PER_RESPONSE = 1 << 20
 
 
-def staging_rows(responses: DataFrame, load_timestamp, id_base: DataFrame) -> DataFrame:
+def staging_rows(responses: DataFrame, load_timestamp, top_id: Column, first_response: Column) -> DataFrame:
     """Staging rows for every item of every usable response.
 
-    ``id_base`` is a one-row DataFrame with ``_top``, the largest stored
-    staging id, and ``_first``, the smallest response id of this increment.
-    New ids are _top + 1 + (response_id - _first) * 2^20 + item_index: unique,
-    larger than any stored id, increasing with response and item, and computed
-    row by row, so no task has to rank the whole increment.
+    ``top_id`` is the largest stored staging id and ``first_response`` the
+    smallest response id of this increment (scalar columns). New ids are
+    top + 1 + (response_id - first) * 2^20 + item_index: unique, larger than
+    any stored id, increasing with response and item, and computed row by
+    row, so no task has to rank the whole increment.
     """
     it = items(responses)
-    offset = (F.col("response_id") - F.col("_first")) * F.lit(ITEMS_PER_RESPONSE) + F.col("item_index")
-    return it.crossJoin(F.broadcast(id_base)).select(
+    offset = (F.col("response_id") - first_response) * F.lit(ITEMS_PER_RESPONSE) + F.col("item_index")
+    return it.select(
         "response_id", "item_index",
-        (F.col("_top") + F.lit(1) + offset).cast("long").alias("staging_id"),
+        (top_id + F.lit(1) + offset).cast("long").alias("staging_id"),
         "raw_json",
         F.try_to_date(F.col("base_date"), "yyyyMMdd").alias("base_date"),
         "base_time", "nx", "ny",
