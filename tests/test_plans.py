@@ -35,3 +35,11 @@ def test_feature_build_has_no_python_and_no_city_only_raw_shuffle(spark, sf001):
 def test_dedupe_filters_reach_the_dimension_scan(spark, sf001):
     plan = plan_text(staging.dedupe_staging_observations(spark, sf001))
     assert "PushedFilters: [IsNotNull(is_current), EqualTo(is_current,true)" in plan
+
+
+def test_staging_reductions_combine_before_the_shuffle(spark, sf001):
+    # A hot grid cell must be reduced inside each task before its rows cross the network.
+    for df in (staging.dedupe_staging_observations(spark, sf001), staging.late_arrival_report(spark, sf001),
+               staging.cell_hour_matrix(spark, sf001)):
+        plan = plan_text(df)
+        assert re.search(r"partial_(min|max|count|min_by)", plan), plan[:500]
