@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 UNSAFE_SPACE = r"[\s\v\p{Z}\x{85}] "
 # Letters that every normaliser keeps as one character, then ASCII punctuation.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-MOST_CACHED_WORDS = 1_000_000
+MOST_CACHED_WORDS = 500_000
 # Distinct words grow with the text taken at once; so does memory.
-BYTES_AT_ONCE = 32 << 20
+BYTES_AT_ONCE = 16 << 20
 
 
 def _byte_characters() -> dict[int, str]:
