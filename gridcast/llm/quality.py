@@ -18,7 +18,7 @@ from gridcast.llm.tables import column
 from gridcast.llm.words import BYTES_AT_ONCE, hashed_words, mix, sums
 
 SLOT_BITS = 20
-MOST_SAMPLES = 12_000
+MOST_SAMPLES = 5_000
 PASSES = 4
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 1e-4, 1e-5
 SCALE = 20.0  # n-gram shares are small numbers; this brings their sums near one
@@ -60,7 +60,7 @@ def fit(slots: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray) -
         held = z[at]
         return -np.sign(held) * np.maximum(np.abs(held) - L1, 0) / ((SMOOTHING + np.sqrt(n[at])) / RATE + L2)
 
-    rows = [(np.append(s, size), np.append(v, 1.0)) for s, v in zip(slots, shares)]
+    rows = [(np.append(s, np.int32(size)), np.append(v, np.float32(1))) for s, v in zip(slots, shares)]
     order = np.random.default_rng(0)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)):
@@ -87,7 +87,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, most_samples: int = M
     rows = texts.join(F.broadcast(picked), "id").select("id", "label", "text").mapInArrow(
         _training_rows, "id long, label int, slots array<int>, shares array<float>").toArrow()
     rows = rows.take(pa.array(np.argsort(column(rows, "id").to_numpy(), kind="stable"))) if len(rows) else rows
-    lists = [[np.asarray(x.values) for x in column(rows, name)] if len(rows) else [] for name in ("slots", "shares")]
+    lists = [[x.values.to_numpy() for x in column(rows, name)] if len(rows) else [] for name in ("slots", "shares")]
     return fit(*lists, column(rows, "label").to_numpy() if len(rows) else np.zeros(0))
 
 
@@ -120,7 +120,8 @@ def keep_good(documents: DataFrame, weights: np.ndarray, least: float) -> DataFr
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string())
-        return pd.Series(_scores(column, shared.value))
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        parts = [_scores(column(t, "text"), shared.value) for t in in_text_blocks([batch], most=BYTES_AT_ONCE)]
+        return pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return documents.where(score(F.col("text").cast("string")) >= least)
