@@ -14,7 +14,7 @@ CATEGORY_LOOKUP = (
     ("T1H", "Temperature", "Celsius"),
     ("RN1", "1HourRainfall", "mm"),
     ("REH", "Humidity", "%"),
-    ("PTY", "RainType", "code"),
+    ("PTY", "RainType", "0no1rain2rainSnow3snow5rainDrop6blowRainSnow7blowSnow"),
     ("WSD", "WindSpeed", "m/s"),
     ("UUU", "WindSpeedEastWest", "m/s"),
     ("VVV", "WindSpeedSouthNorth", "m/s"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast import config
 from gridcast.schemas import MEASURE
@@ -101,12 +102,23 @@ def delay_noise(city: str | Column, ts: str | Column, seed: int = config.NOISE_S
     The MD5 hex digest of "seed|city|yyyy-MM-dd HH" gives an unsigned 32-bit
     integer h from its first eight hex digits; noise = (h / 2^32 * 2 - 1) * amplitude.
     """
-    text = F.concat_ws("|", F.lit(str(seed)), col_(city), F.date_format(col_(ts), "yyyy-MM-dd HH"))
+    text = F.concat_ws("|", F.lit(str(seed)), col_(city), F.format_string(
+        "%04d-%02d-%02d %02d", F.year(col_(ts)), F.month(col_(ts)), F.dayofmonth(col_(ts)), F.hour(col_(ts))))
     h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double")
     noise = (h / float(2 ** 32) * 2.0 - 1.0) * float(amplitude)
     return F.when(col_(city).isNotNull() & col_(ts).isNotNull(), noise)
 
 
+def json_object(text: str | Column, schema: T.StructType) -> Column:
+    """The text as one JSON object, or null when it is anything else.
+
+    Reading it as the only element of an array also rejects text after the
+    closing brace, which a plain read passes over.
+    """
+    found = F.from_json(F.concat(F.lit("["), col_(text), F.lit("]")), T.ArrayType(schema))
+    return F.when((F.size(found) == 1) & F.rtrim(col_(text)).rlike(r"\}\s*$"), found[0])
+
+
 def weekday_name(ts: str | Column) -> Column:
     """English weekday name with an initial capital, e.g. Monday."""
     return F.date_format(col_(ts), "EEEE")

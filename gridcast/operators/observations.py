@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import measure_value, obs_time, padded_time
+from gridcast.functions.columns import json_object, measure_value, obs_time, padded_time
 from gridcast.schemas import ITEM_CELL, ITEM_TEXT
 
 NATURAL_KEY = ("base_date", "base_time", "nx", "ny", "category_code")
@@ -38,10 +38,10 @@ def parse_staging(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     else bad_json, missing_date, unknown_category or bad_value).
     The category lookup is a fixed dimension of a few rows, so it is broadcast.
     """
-    item = F.from_json("raw_json", ITEM_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    item = json_object("raw_json", ITEM_TEXT)
     parsed = (
         staging.withColumn("_item", item)
-        .withColumn("_parsed", F.col("_item").isNotNull() & F.col("_item._corrupt_record").isNull())
+        .withColumn("_parsed", F.col("_item").isNotNull())
         .withColumn("category", F.when(F.col("_parsed"), F.col("_item.category")))
         .withColumn("obs_value", F.when(F.col("_parsed"), F.col("_item.obsrValue")))
         .withColumn("measurement_value", measure_value("obs_value"))
@@ -135,10 +135,10 @@ def item_cell_mismatch(staging: DataFrame) -> DataFrame:
 
 def category_resolution(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     """How each category text in staging resolves against the current category codes."""
-    item = F.from_json("raw_json", ITEM_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    item = json_object("raw_json", ITEM_TEXT)
     texts = (
         staging.select(item.alias("_i"))
-        .select(F.when(F.col("_i._corrupt_record").isNull(), F.col("_i.category")).alias("category"))
+        .select(F.col("_i.category").alias("category"))
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.functions.columns import padded_time, valid_hhmm
+from gridcast.functions.columns import json_object, padded_time, valid_hhmm
+from gridcast.schemas import ITEM_TEXT
 
 FACT_IDS = ("date_id", "time_id", "location_id", "category_id")
 
@@ -49,6 +50,26 @@ def new_date_members(batch: DataFrame, dim_date: DataFrame, holidays: DataFrame)
         "date_id", "base_date", "year", "month", "day", "day_of_week", "is_holiday")
 
 
+def new_category_members(batch: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Known measure codes a batch introduces, from their first date on, with fresh ids.
+
+    Only rows with a date count. A code that the dimension holds in any
+    version is not new.
+    """
+    spark = batch.sparkSession
+    known = spark.createDataFrame(config.CATEGORY_LOOKUP, "category_code string, category_description string, unit string")
+    seen = (
+        batch.where(F.col("base_date").isNotNull())
+        .groupBy(json_object("raw_json", ITEM_TEXT)["category"].alias("category_code"))
+        .agg(F.min("base_date").alias("effective_date"))
+    )
+    rows = (seen.join(F.broadcast(known), "category_code")
+            .join(dim_category.select("category_code"), "category_code", "left_anti"))
+    return _next_ids(rows, dim_category, "category_id", ["category_code"]).select(
+        F.col("category_id").cast("long"), "category_code", "category_description", "unit", "effective_date",
+        F.lit(None).cast("date").alias("expiration_date"), F.lit(True).alias("is_current"))
+
+
 def new_time_members(batch: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Valid HHmm times a batch introduces, with their hour and fresh ids."""
     times = (

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast import config
 from gridcast.plans.warehouse import new_warehouse
 from gridcast.session import path_exists
 from gridcast.sources import fetch as api
@@ -38,19 +37,20 @@ def new_responses(w: Warehouse) -> DataFrame:
     if w.root and path_exists(w.spark, done_path):
         done = w.spark.read.schema(INGESTED).parquet(done_path)
         landed = landed.join(done, "response_id", "left_anti")
-    return landed
+    # Staged rows name their response, so a run that stopped before marking it is not repeated.
+    return landed.join(w.appended("staging_weather", INGESTED).distinct(), "response_id", "left_anti")
 
 
 def run_ingest(w: Warehouse, load_timestamp: datetime | None = None) -> DataFrame:
     """Append one staging row per item of every new usable response; returns the appended rows.
 
     Unusable responses are recorded with their reason; every response of
-    the increment is marked ingested after its rows are appended, so a rerun
-    appends nothing twice. An empty increment appends nothing.
+    the increment is marked ingested after its rows are appended, and the rows
+    carry their response's id in the same commit, so a rerun appends nothing
+    twice wherever the run before it stopped. An empty increment appends nothing.
     """
     if load_timestamp is None:
-        load_timestamp = datetime.now(timezone.utc).astimezone(
-            timezone(_offset(config.DEFAULT_ZONE))).replace(tzinfo=None)
+        load_timestamp = api.local_now()
     run = uuid.uuid4().hex[:12]
     increment = w.write_result(f"responses-{run}", new_responses(w))
     top_id = w.read("staging_weather").agg(F.coalesce(F.max("staging_id"), F.lit(0))).scalar()
@@ -58,18 +58,12 @@ def run_ingest(w: Warehouse, load_timestamp: datetime | None = None) -> DataFram
     rows = w.write_result(f"staged-{run}", resp.staging_rows(
         increment, load_timestamp.isoformat(sep=" "), top_id, first_response))
     if not rows.isEmpty():
-        w.append("staging_weather", rows)
+        w.append("staging_weather", rows, lineage=("response_id",))
     resp.unusable(increment).write.mode("append").parquet(f"{w.root}/response_rejects")
     increment.select("response_id").write.mode("append").parquet(f"{w.root}/ingested_responses")
     return rows
 
 
-def _offset(zone: str) -> timedelta:
-    sign = 1 if zone[0] == "+" else -1
-    hh, mm = zone[1:].split(":")
-    return sign * timedelta(hours=int(hh), minutes=int(mm))
-
-
 def run_fetch_and_stage(w: Warehouse, cells: DataFrame, base_date: str, base_time: str, client: api.Fetch,
                         load_timestamp: datetime | None = None) -> DataFrame:
     """Fetch one hour for every grid cell, land the responses, then stage their items.

@@ -46,6 +46,7 @@ class NewMembers:
     dates: DataFrame
     times: DataFrame
     locations: DataFrame
+    categories: DataFrame
 
 
 def new_members(w: Warehouse, batch: DataFrame) -> NewMembers:
@@ -54,6 +55,7 @@ def new_members(w: Warehouse, batch: DataFrame) -> NewMembers:
         dates=wh.new_date_members(batch, w.read("dim_date"), w.read("holiday_calendar")),
         times=wh.new_time_members(batch, w.read("dim_time")),
         locations=wh.new_location_members(batch, w.read("dim_location")),
+        categories=wh.new_category_members(batch, w.read("dim_category")),
     )
 
 
@@ -94,6 +96,7 @@ def load_batch(w: Warehouse, batch: DataFrame) -> DataFrame:
     w.append("dim_date", members.dates)
     w.append("dim_time", members.times)
     w.append("dim_location", members.locations)
+    w.append("dim_category", members.categories)
 
     resolved = w.write_result(f"resolved-{run}", resolved_absent_facts(w, batch))
     inserted = resolved.where(F.col("resolved"))
@@ -167,6 +170,12 @@ def dim_date_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_members(w, w.unprocessed()).dates
 
 
+def dim_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category rows that all staging rows introduce into a warehouse without categories."""
+    staging = Warehouse(spark, data_dir).read("staging_weather")
+    return wh.new_category_members(staging, spark.createDataFrame([], schemas.TABLES["dim_category"]))
+
+
 def dim_time_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New time-of-day dimension rows the unprocessed staging batch introduces."""
     w = Warehouse(spark, data_dir)

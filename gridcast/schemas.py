@@ -77,11 +77,10 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # One observation item of an API response, every field kept as text so that a
-# type surprise in one field never hides the others. _corrupt_record is set
-# only when the text is not a JSON object.
+# type surprise in one field never hides the others.
 ITEM_TEXT = _struct(
     ("baseDate", _S), ("baseTime", _S), ("category", _S), ("nx", _S), ("ny", _S),
-    ("obsrValue", _S), ("_corrupt_record", _S),
+    ("obsrValue", _S),
 )
 
 # The grid cell an item names, read as JSON numbers; a quoted value reads as null.
@@ -99,14 +98,12 @@ RESPONSE_ENVELOPE = _struct(
             ("pageNo", _S), ("numOfRows", _S), ("totalCount", _S),
         )),
     )),
-    ("_corrupt_record", _S),
 )
 
-# A logged scoring payload: {columns, index, data}; cells stay JSON text so a
+# A logged scoring payload: {columns, data}, its index is not needed; cells stay JSON text so a
 # number and a numeric string read alike.
 SCORING_PAYLOAD = _struct(
     ("columns", T.ArrayType(_S)),
-    ("index", T.ArrayType(_S)),
     ("data", T.ArrayType(T.ArrayType(_S))),
     ("_corrupt_record", _S),
 )

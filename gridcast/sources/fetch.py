@@ -11,17 +11,25 @@ task, so Spark retries it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast import config
 from gridcast.schemas import WEATHER_RESPONSES
 
 Fetch = Callable[[int, int, str, str], tuple[int | None, str | None]]
 
 
+def local_now(zone: str = config.DEFAULT_ZONE) -> datetime:
+    """The present wall-clock time in a zone such as "+09:00", wherever the code runs."""
+    hours, minutes = map(int, zone[1:].split(":"))
+    offset = timedelta(hours=hours, minutes=minutes)
+    return datetime.now(timezone(-offset if zone[0] == "-" else offset)).replace(tzinfo=None)
+
+
 def hour_requests(cells: DataFrame, base_date: str, base_time: str, first_id: int = 1) -> DataFrame:
     """One request per grid cell for one observation hour (yyyyMMdd, HHmm), with response ids.
 
@@ -38,7 +46,10 @@ def hour_requests(cells: DataFrame, base_date: str, base_time: str, first_id: in
 
 
 def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
-    """Call the API for every request row on the executors; returns weather_responses rows."""
+    """Call the API for every request row on the executors; returns weather_responses rows.
+
+    Requests are spread over `partitions` tasks, by default one for each core.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             statuses, bodies, times = [], [], []
@@ -46,7 +57,7 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None =
                 status, body = fetch(int(nx), int(ny), str(d), str(t))
                 statuses.append(status)
                 bodies.append(body)
-                times.append(datetime.now())
+                times.append(local_now())
             yield pd.DataFrame({
                 "response_id": pdf["response_id"].astype("int64"),
                 "nx": pdf["nx"].astype("int32"), "ny": pdf["ny"].astype("int32"),
@@ -57,6 +68,5 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None =
             })
 
     src = requests.select("response_id", "nx", "ny", "base_date", "base_time")
-    if partitions:
-        src = src.repartition(partitions)
-    return src.mapInPandas(run, schema=WEATHER_RESPONSES)
+    spread = src.repartition(partitions or src.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(run, schema=WEATHER_RESPONSES)

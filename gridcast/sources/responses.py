@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.columns import json_object
 from gridcast.schemas import ITEM_CELL, ITEM_TEXT, RESPONSE_ENVELOPE
 
 OK_CODE = "00"
@@ -19,10 +20,10 @@ NO_DATA_CODE = "03"
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Responses with the parsed envelope (``_env``), a parse flag and the item texts."""
-    env = F.from_json("body", RESPONSE_ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    env = json_object("body", RESPONSE_ENVELOPE)
     parsed = responses.withColumn("_env", env)
     ok = (
-        F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
+        F.col("_env").isNotNull()
         & F.col("_env.response.header").isNotNull() & F.col("_env.response.body").isNotNull()
     )
     return (
@@ -58,7 +59,7 @@ def items(responses: DataFrame) -> DataFrame:
     """One row per item of every usable response: its position, JSON text and fields as given."""
     exploded = usable(responses).select(
         "response_id", "nx", "ny", F.posexplode("_items").alias("item_index", "raw_json"))
-    fields = F.from_json("raw_json", ITEM_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    fields = F.from_json("raw_json", ITEM_TEXT)
     cell = F.from_json("raw_json", ITEM_CELL)
     return exploded.select(
         "response_id", F.col("item_index").cast("int").alias("item_index"), "nx", "ny", "raw_json",

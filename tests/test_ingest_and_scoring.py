@@ -12,8 +12,9 @@ from gridcast.session import shared_dir
 from gridcast.sources import responses, scoring
 from gridcast.sources.tables import Warehouse
 
-ITEMS = [{"baseDate": "20250313", "baseTime": "0000", "category": c, "nx": 86, "ny": 106, "obsrValue": v}
-         for c, v in (("PTY", "0"), ("RN1", "0"), ("T1H", "6.4"))]
+# Made-up items of one cell and hour.
+ITEMS = [{"baseDate": "20250217", "baseTime": "0000", "category": c, "nx": 12, "ny": 34, "obsrValue": v}
+         for c, v in (("PTY", "0"), ("RN1", "0"), ("T1H", "3.7"))]
 
 
 def envelope(code="00", items=ITEMS):
@@ -26,14 +27,14 @@ def response_table(spark):
     # Made-up fetches covering each outcome.
     ok = envelope()
     rows = [
-        (1, 86, 106, "20250313", "0000", datetime(2025, 3, 13, 0, 10), 200, ok),
-        (2, 86, 106, "20250313", "0000", datetime(2025, 3, 13, 0, 11), None, None),
-        (3, 86, 106, "20250313", "0100", datetime(2025, 3, 13, 1, 10), 500, "<html>error</html>"),
-        (4, 86, 106, "20250313", "0200", datetime(2025, 3, 13, 2, 10), 200, ok[:-20]),
-        (5, 86, 106, "20250313", "0300", datetime(2025, 3, 13, 3, 10), 200, ok.replace("}]", "},]")),
-        (6, 86, 106, "20250313", "0400", datetime(2025, 3, 13, 4, 10), 200, envelope("03", [])),
-        (7, 86, 106, "20250313", "0500", datetime(2025, 3, 13, 5, 10), 200, envelope("99")),
-        (8, 61, 127, "20250313", "0600", datetime(2025, 3, 13, 6, 10), 200, json.dumps(json.loads(ok), indent=2)),
+        (1, 12, 34, "20250217", "0000", datetime(2025, 2, 17, 0, 10), 200, ok),
+        (2, 12, 34, "20250217", "0000", datetime(2025, 2, 17, 0, 11), None, None),
+        (3, 12, 34, "20250217", "0100", datetime(2025, 2, 17, 1, 10), 500, "<html>error</html>"),
+        (4, 12, 34, "20250217", "0200", datetime(2025, 2, 17, 2, 10), 200, ok[:-20]),
+        (5, 12, 34, "20250217", "0300", datetime(2025, 2, 17, 3, 10), 200, ok.replace("}]", "},]")),
+        (6, 12, 34, "20250217", "0400", datetime(2025, 2, 17, 4, 10), 200, envelope("03", [])),
+        (7, 12, 34, "20250217", "0500", datetime(2025, 2, 17, 5, 10), 200, envelope("99")),
+        (8, 61, 127, "20250217", "0600", datetime(2025, 2, 17, 6, 10), 200, json.dumps(json.loads(ok), indent=2)),
     ]
     return spark.createDataFrame(rows, schemas.WEATHER_RESPONSES)
 
@@ -48,7 +49,7 @@ def test_items_keep_request_cell_and_item_text(spark):
     items = responses.items(response_table(spark)).orderBy("response_id", "item_index").collect()
     assert [(r.response_id, r.item_index) for r in items] == [(1, 0), (1, 1), (1, 2), (8, 0), (8, 1), (8, 2)]
     last = items[-1]
-    assert (last.nx, last.ny, last.item_nx, last.item_ny) == (61, 127, 86, 106)
+    assert (last.nx, last.ny, last.item_nx, last.item_ny) == (61, 127, 12, 34)
     assert json.loads(last.raw_json) == ITEMS[2]
 
 
@@ -57,11 +58,11 @@ def test_ingest_appends_once(spark, tmp_path):
     base = str(tmp_path / "base")
     response_table(spark).write.parquet(f"{base}/weather_responses.parquet")
     w = Warehouse(spark, base, root)
-    first = ingest.run_ingest(w, datetime(2025, 3, 13, 7, 0))
+    first = ingest.run_ingest(w, datetime(2025, 2, 17, 7, 0))
     assert first.count() == 6
     ids = [r.staging_id for r in first.collect()]
     assert len(set(ids)) == 6 and min(ids) >= 1
-    assert ingest.run_ingest(w, datetime(2025, 3, 13, 8, 0)).count() == 0
+    assert ingest.run_ingest(w, datetime(2025, 2, 17, 8, 0)).count() == 0
     assert w.read("staging_weather").count() == 6
 
 
@@ -124,7 +125,7 @@ def test_fetch_runs_the_client_per_cell_and_keeps_timeouts(spark):
         return 200, envelope(items=[item])
 
     cells = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (3, 3)], "nx int, ny int")
-    got = fetch.fetch_responses(fetch.hour_requests(cells, "20250313", "0100"), fake_client, partitions=2)
+    got = fetch.fetch_responses(fetch.hour_requests(cells, "20250217", "0100"), fake_client, partitions=2)
     rows = {r.nx: r for r in got.collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[2].http_status is None and rows[2].body is None
@@ -143,10 +144,10 @@ def test_fetch_land_and_stage(spark, tmp_path):
         items = [dict(item, nx=nx, ny=ny) for item in ITEMS]
         return 200, envelope(items=items)
 
-    cells = spark.createDataFrame([(61, 127), (86, 106)], "nx int, ny int")
-    staged = ingest.run_fetch_and_stage(w, cells, "20250313", "0000", fake_client, datetime(2025, 3, 13, 0, 10))
+    cells = spark.createDataFrame([(61, 127), (12, 34)], "nx int, ny int")
+    staged = ingest.run_fetch_and_stage(w, cells, "20250217", "0000", fake_client, datetime(2025, 2, 17, 0, 10))
     assert staged.count() == 6
     assert w.read("weather_responses").count() == 2
-    again = ingest.run_fetch_and_stage(w, cells, "20250313", "0100", fake_client, datetime(2025, 3, 13, 1, 10))
+    again = ingest.run_fetch_and_stage(w, cells, "20250217", "0100", fake_client, datetime(2025, 2, 17, 1, 10))
     assert again.count() == 6 and w.read("staging_weather").count() == 12
     assert w.read("staging_weather").select("staging_id").distinct().count() == 12

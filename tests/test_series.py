@@ -23,7 +23,7 @@ def series_rows(spark, measures=MEASURES, city="Seoul"):
     rows = []
     for ts, values in measures.items():
         for code, v in {**values, "UUU": 0, "VVV": 0, "VEC": 0}.items():
-            rows.append((city, ts, code, float(v), 63, 125, "1171064600"))
+            rows.append((city, ts, code, float(v), 5, 7, "0000000001"))
     return spark.createDataFrame(rows, ROW_SCHEMA)
 
 
