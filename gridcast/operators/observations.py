@@ -29,30 +29,35 @@ def current_categories(dim_category: DataFrame) -> DataFrame:
     )
 
 
-def parse_staging(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Every staging row with its parsed item, typed value, local time and reject reason.
+def parse_items(staging: DataFrame) -> DataFrame:
+    """Every staging row without its JSON text, but with what the text says.
 
-    Adds: category (item text as given), obs_value (the raw obsrValue text),
-    measurement_value, obs_time, padded base_time as ``base_time``,
-    category_id (current code, else null) and ``reason`` (null for a candidate,
-    else bad_json, missing_date, unknown_category or bad_value).
-    The category lookup is a fixed dimension of a few rows, so it is broadcast.
+    Adds: parsed (the text is one JSON object), category (item text as given),
+    measurement_value and obs_time; base_time is padded.
     """
-    item = json_object("raw_json", ITEM_TEXT)
-    parsed = (
-        staging.withColumn("_item", item)
-        .withColumn("_parsed", F.col("_item").isNotNull())
-        .withColumn("category", F.when(F.col("_parsed"), F.col("_item.category")))
-        .withColumn("obs_value", F.when(F.col("_parsed"), F.col("_item.obsrValue")))
-        .withColumn("measurement_value", measure_value("obs_value"))
+    return (
+        staging.withColumn("_item", json_object("raw_json", ITEM_TEXT))
+        .withColumn("parsed", F.col("_item").isNotNull())
+        .withColumn("category", F.col("_item.category"))
+        .withColumn("measurement_value", measure_value("_item.obsrValue"))
         .withColumn("obs_time", obs_time("base_date", "base_time"))
         .withColumn("base_time", padded_time("base_time"))
-        .drop("_item")
+        .drop("_item", "raw_json")
     )
+
+
+def judge_items(parsed: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Parsed staging rows with their category and reject reason.
+
+    Adds category_id and category_code (of a current code, else null) and
+    ``reason`` (null for a candidate, else bad_json, missing_date,
+    unknown_category or bad_value). The category lookup is a fixed dimension
+    of a few rows, so it is broadcast.
+    """
     cats = F.broadcast(current_categories(dim_category).withColumnRenamed("category_code", "_code"))
     joined = parsed.join(cats, parsed["category"] == cats["_code"], "left")
     reason = (
-        F.when(~F.col("_parsed"), F.lit("bad_json"))
+        F.when(~F.col("parsed"), F.lit("bad_json"))
         .when(F.col("base_date").isNull(), F.lit("missing_date"))
         .when(F.col("category_id").isNull(), F.lit("unknown_category"))
         .when(F.col("measurement_value").isNull(), F.lit("bad_value"))
@@ -60,10 +65,15 @@ def parse_staging(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     return (
         joined.withColumn("reason", reason)
         .withColumn("category_code", F.when(F.col("category_id").isNotNull(), F.col("_code")))
-        .drop("_parsed", "_code")
+        .drop("parsed", "_code")
     )
 
 
+def parse_staging(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Every staging row with its category, typed value, local time and reject reason."""
+    return judge_items(parse_items(staging), dim_category)
+
+
 def candidates(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Staging rows that can become facts, with their natural key and value."""
     return parse_staging(staging, dim_category).where(F.col("reason").isNull())

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.functions.columns import json_object, padded_time, valid_hhmm
-from gridcast.schemas import ITEM_TEXT
+from gridcast.functions.columns import padded_time, valid_hhmm
 
 FACT_IDS = ("date_id", "time_id", "location_id", "category_id")
 
@@ -51,7 +50,7 @@ def new_date_members(batch: DataFrame, dim_date: DataFrame, holidays: DataFrame)
 
 
 def new_category_members(batch: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Known measure codes a batch introduces, from their first date on, with fresh ids.
+    """Known measure codes that parsed staging rows introduce, from their first date on, with fresh ids.
 
     Only rows with a date count. A code that the dimension holds in any
     version is not new.
@@ -60,7 +59,7 @@ def new_category_members(batch: DataFrame, dim_category: DataFrame) -> DataFrame
     known = spark.createDataFrame(config.CATEGORY_LOOKUP, "category_code string, category_description string, unit string")
     seen = (
         batch.where(F.col("base_date").isNotNull())
-        .groupBy(json_object("raw_json", ITEM_TEXT)["category"].alias("category_code"))
+        .groupBy(F.col("category").alias("category_code"))
         .agg(F.min("base_date").alias("effective_date"))
     )
     rows = (seen.join(F.broadcast(known), "category_code")
@@ -82,23 +81,28 @@ def new_time_members(batch: DataFrame, dim_time: DataFrame) -> DataFrame:
     return _next_ids(times, dim_time, "time_id", ["base_time"]).select("time_id", "base_time", "hour")
 
 
-def new_location_members(batch: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Grid cells with no location row at all, as current UNKNOWN members with fresh ids."""
+def new_location_members(batch: DataFrame, dim_location: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
+    """Grid cells with no location row at all, as current members with fresh ids.
+
+    ``attributes``, a table like dim_location, gives new cells their texts;
+    a cell without a current row there, and every cell without the table,
+    is UNKNOWN.
+    """
+    texts = ("admin_district_code", "city", "sub_address")
     cells = (
         batch.where(F.col("nx").isNotNull() & F.col("ny").isNotNull())
         .groupBy("nx", "ny")
         .agg(F.min("base_date").alias("effective_date"))
         .join(dim_location.select("nx", "ny").distinct(), ["nx", "ny"], "left_anti")
-        .select(
-            "nx", "ny",
-            F.lit(config.UNKNOWN).alias("admin_district_code"),
-            F.lit(config.UNKNOWN).alias("city"),
-            F.lit(config.UNKNOWN).alias("sub_address"),
-            "effective_date",
-            F.lit(None).cast("date").alias("expiration_date"),
-            F.lit(True).alias("is_current"),
-        )
+        .withColumn("expiration_date", F.lit(None).cast("date"))
+        .withColumn("is_current", F.lit(True))
     )
+    if attributes is None:
+        cells = cells.select("*", *[F.lit(config.UNKNOWN).alias(c) for c in texts])
+    else:
+        known = current_locations(attributes).withColumnRenamed("location_id", "_known")
+        cells = cells.join(known, ["nx", "ny"], "left").withColumns(
+            {c: F.when(F.col("_known").isNull(), config.UNKNOWN).otherwise(F.col(c)) for c in texts})
     return _next_ids(cells, dim_location, "location_id", ["nx", "ny"]).select(
         "location_id", "nx", "ny", "admin_district_code", "city", "sub_address",
         "effective_date", "expiration_date", "is_current")
@@ -178,15 +182,15 @@ def resolve_keys(cands: DataFrame, dim_date: DataFrame, dim_time: DataFrame,
 
 
 def stored_natural_keys(facts: DataFrame, dim_date: DataFrame, dim_time: DataFrame,
-                        dim_location: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Natural keys (date, time, cell, code) of stored facts, read through the dimensions."""
+                        dim_location: DataFrame, dim_category: DataFrame, *more: str) -> DataFrame:
+    """Natural keys (date, time, cell, code) of stored facts, read through the dimensions, and more of their columns."""
     return (
-        facts.select(*FACT_IDS)
+        facts.select(*FACT_IDS, *more)
         .join(F.broadcast(dim_date.select("date_id", "base_date")), "date_id")
         .join(F.broadcast(dim_time.select("time_id", "base_time")), "time_id")
         .join(dim_location.select("location_id", "nx", "ny"), "location_id")
         .join(F.broadcast(dim_category.select("category_id", "category_code")), "category_id")
-        .select("base_date", "base_time", "nx", "ny", "category_code")
+        .select("base_date", "base_time", "nx", "ny", "category_code", *more)
     )
 
 

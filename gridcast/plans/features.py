@@ -12,23 +12,25 @@ window series is tiny, so a hot city spreads over many tasks.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast import config
+from gridcast import config, schemas
 from gridcast.functions.columns import hour_start, obs_time
 from gridcast.operators import series as ser
 from gridcast.operators import warehouse as wh
 from gridcast.plans.warehouse import new_warehouse
+from gridcast.session import path_exists
 from gridcast.sources.tables import Warehouse
 
 CITY = ["city"]
 WINDOW = ["city", "window_end"]
 FEATURE_COLUMNS = list(config.FEATURE_TABLE_COLUMNS)
+REPLAYED = "replay string, first_hour timestamp_ntz, last_hour timestamp_ntz, done timestamp_ntz"
 
 
 def _hour():
@@ -38,17 +40,14 @@ def _hour():
 def star_rows(w: Warehouse, first_date=None, last_date=None) -> DataFrame:
     """Denormalised star rows in long form for series building.
 
-    An optional date range is applied to the date dimension before the join,
-    so only facts of those dates reach the series builder.
+    With a date range, only the facts of those dates are read.
     """
     dim_date = w.read("dim_date")
-    if first_date is not None:
-        dim_date = dim_date.where(F.col("base_date") >= F.lit(first_date))
-    if last_date is not None:
-        dim_date = dim_date.where(F.col("base_date") <= F.lit(last_date))
-    facts = w.read("fact_weather_measurement")
-    if first_date is not None or last_date is not None:
-        facts = facts.join(F.broadcast(dim_date.select("date_id")), "date_id", "left_semi")
+    if first_date is None and last_date is None:
+        facts = w.read("fact_weather_measurement")
+    else:
+        dim_date = dim_date.where(F.col("base_date").between(F.lit(first_date or date.min), F.lit(last_date or date.max)))
+        facts = w.facts_of(dim_date.select("base_date"))
     star = wh.denormalize(facts, dim_date, w.read("dim_time"), w.read("dim_location"), w.read("dim_category"))
     return ser.star_series_rows(star)
 
@@ -59,6 +58,20 @@ def window_dates(first_hour: datetime, last_hour: datetime,
     return (first_hour - timedelta(hours=hours - 1)).date(), last_hour.date()
 
 
+def observed_hour(w: Warehouse, latest: bool = True) -> datetime | None:
+    """The latest (or earliest) observed hour of the star, None when it has no usable observation.
+
+    Looks at the outermost stored day first, and at all days only when no row of it counts.
+    """
+    end = F.max if latest else F.min
+    day = w.read("fact_weather_measurement").select("date_id").distinct().join(w.read("dim_date"), "date_id").agg(
+        end("base_date")).first()[0]
+    if day is None:
+        return None
+    hours = (rows.agg(end(hour_start("timestamp"))).first()[0] for rows in (star_rows(w, day, day), star_rows(w)))
+    return next((h for h in hours if h is not None), None)
+
+
 def _as_ts(value: str | datetime) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
 
@@ -122,7 +135,12 @@ def replay_features(rows: DataFrame, start: str | datetime | None = None,
         # The schedule never ran past the latest observed hour.
         last = rows.agg(F.max(hour_start("timestamp"))).scalar()
         win = win.where(F.col("window_end") <= last)
-    latest = ser.latest_per_series(ser.feature_rows(win, WINDOW), WINDOW)
+    return first_emitted(win)
+
+
+def first_emitted(windows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """For each (timestamp, city), the feature row of the earliest window that emits it."""
+    latest = ser.latest_per_series(ser.feature_rows(windows, WINDOW, cells=cells), WINDOW)
     others = [c for c in FEATURE_COLUMNS if c not in ("timestamp", "city")]
     first = F.min_by(F.struct(*others), F.col("window_end"))
     return (
@@ -156,26 +174,27 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
     return {"computed": computed, "inserted": absent, "counts": counts}
 
 
-def _build_with_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> tuple[DataFrame, DataFrame]:
-    """Feature rows of every accepted series, recording the rejected series as a side output.
+def _cells_with_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> DataFrame:
+    """Reduced cells of all series, recording the rejected series as a side output.
 
-    The reduced cells feed both the reject report and the build, so they are
+    The cells feed both the reject report and the build, so they are
     persisted (memory, then local disk) for the two uses instead of scanning
-    the star twice; losing a cached block only means recomputing it. Returns
-    the feature rows and the persisted cells, to unpersist once written.
+    the star twice; losing a cached block only means recomputing it. Unpersist
+    them once the features are written.
     """
     cells = ser.cell_values(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
     ser.rejected_cells(cells, keys).withColumn("run", F.lit(run)).write.mode("append").parquet(
         f"{w.root}/feature_rejects")
-    return ser.feature_rows(rows, keys, cells=cells), cells
+    return cells
 
 
 def run_build_features(w: Warehouse) -> dict[str, DataFrame]:
     """Features for every city over all stored facts; absent rows are appended."""
     run = uuid.uuid4().hex[:12]
-    feats, cells = _build_with_rejects(w, star_rows(w), CITY, run)
+    rows = star_rows(w)
+    cells = _cells_with_rejects(w, rows, CITY, run)
     try:
-        return insert_absent_features(w, feats, run)
+        return insert_absent_features(w, ser.feature_rows(rows, CITY, cells=cells), run)
     finally:
         cells.unpersist()
 
@@ -183,23 +202,53 @@ def run_build_features(w: Warehouse) -> dict[str, DataFrame]:
 def run_hourly_features(w: Warehouse, as_of: str | datetime | None = None) -> dict[str, DataFrame]:
     """The latest hour's features per city from the trailing window; absent rows are appended."""
     run = uuid.uuid4().hex[:12]
-    if as_of is not None:
-        h = _as_ts(as_of).replace(minute=0, second=0, microsecond=0)
-        rows = trailing_rows(star_rows(w, *window_dates(h, h)), h)
-    else:
-        rows = trailing_rows(star_rows(w), as_of)
-    feats, cells = _build_with_rejects(w, rows, WINDOW, run)
+    h = observed_hour(w) if as_of is None else _as_ts(as_of).replace(minute=0, second=0, microsecond=0)
+    rows = trailing_rows(star_rows(w, *window_dates(h, h)) if h else star_rows(w), h)
+    cells = _cells_with_rejects(w, rows, WINDOW, run)
     try:
-        return insert_absent_features(w, ser.latest_per_series(feats, WINDOW), run)
+        return insert_absent_features(w, ser.latest_per_series(ser.feature_rows(rows, WINDOW, cells=cells), WINDOW), run)
     finally:
         cells.unpersist()
 
 
-def run_replay(w: Warehouse, start: str | datetime | None = None,
-               end: str | datetime | None = None) -> dict[str, DataFrame]:
-    """Replay the hourly job over a range of hours; appends what the schedule would have written."""
-    run = uuid.uuid4().hex[:12]
-    return insert_absent_features(w, replay_features(star_rows(w), start, end), run)
+def run_replay(w: Warehouse, start: str | datetime | None = None, end: str | datetime | None = None,
+               block_days: int = 90) -> DataFrame:
+    """Replay the hourly job for every hour from start to end, both included; returns the rows written.
+
+    Without start or end, the range begins or ends with the observed hours.
+    Blocks of days are built one after another, each from the facts of its
+    own dates, and recorded once their rows are stored: after a stop, the
+    same replay goes on with the first block not recorded.
+    """
+    start, end = (_as_ts(t).replace(minute=0, second=0, microsecond=0) if t is not None else observed_hour(w, latest)
+                  for t, latest in ((start, False), (end, True)))
+    written = w.spark.createDataFrame([], schemas.FEATURE_DELAYS)
+    if start is None or end is None:
+        return written
+    replay, first = _stopped_replay(w, start, end) or (uuid.uuid4().hex[:12], start)
+    while first <= end:
+        last = min(end, first + timedelta(days=block_days, hours=-1))
+        run = f"{replay}-{first:%Y%m%d%H}"
+        windows = windowed_rows(star_rows(w, *window_dates(first, last))).where(
+            F.col("window_end").between(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (first, last)]))
+        cells = _cells_with_rejects(w, windows, WINDOW, run)
+        try:
+            written = written.unionByName(insert_absent_features(w, first_emitted(windows, cells), run)["inserted"])
+        finally:
+            cells.unpersist()
+        w.spark.createDataFrame([(replay, start, end, last)], REPLAYED).write.mode("append").parquet(f"{w.root}/replayed_blocks")
+        first = last + timedelta(hours=1)
+    return written
+
+
+def _stopped_replay(w: Warehouse, start: datetime, end: datetime) -> tuple[str, datetime] | None:
+    """A replay of the same range that stopped half-way, and its first hour not done."""
+    if not path_exists(w.spark, f"{w.root}/replayed_blocks"):
+        return None
+    blocks = w.spark.read.schema(REPLAYED).parquet(f"{w.root}/replayed_blocks")
+    done = blocks.groupBy("replay", "first_hour", "last_hour").agg(F.max("done").alias("done")).where("done < last_hour")
+    found = next((r for r in done.collect() if (r.first_hour, r.last_hour) == (start, end)), None)
+    return (found.replay, found.done + timedelta(hours=1)) if found else None
 
 
 # ---- jobs over (spark, data folder) ---------------------------------------
@@ -227,7 +276,7 @@ def hourly_delay_features(spark: SparkSession, data_dir: str, as_of: str | datet
 def replay_hourly_features(spark: SparkSession, data_dir: str, start: str | datetime | None = None,
                            end: str | datetime | None = None) -> DataFrame:
     """Rows a replay of the hourly job writes, over every observed hour by default."""
-    return run_replay(new_warehouse(spark, data_dir, "replay"), start, end)["inserted"]
+    return run_replay(new_warehouse(spark, data_dir, "replay"), start, end)
 
 
 def trailing_window_filter(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None,

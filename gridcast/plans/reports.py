@@ -42,12 +42,9 @@ def _fails(cond):
 def feature_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored feature rows breaking the stored-feature rules, with every reason that applies."""
     f = Warehouse(spark, data_dir).read("feature_delays")
-    w = Window.partitionBy("city").orderBy("timestamp")
-    f = (
-        f.withColumn("_prev_ts", F.lag("timestamp").over(w))
-        .withColumn("_prev_pty", F.lag("pty").over(w))
-        .withColumn("_prev_delay", F.lag("delay_hours").over(w))
-    )
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("timestamp"))
+    hour_before = Window.partitionBy("city").orderBy(second).rangeBetween(-3600, -3600)
+    f = f.withColumns({"_prev_pty": F.first("pty").over(hour_before), "_prev_delay": F.first("delay_hours").over(hour_before)})
     missing = reduce(lambda a, b: a | b, [_missing(c) for c in FEATURE_VALUES])
     out_of_range = (
         _fails((F.col("hour") < 0) | (F.col("hour") > 23))
@@ -61,9 +58,7 @@ def feature_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         | _fails(F.col("day") != F.dayofmonth("timestamp"))
         | _fails(F.col("is_weekend") != weekend_flag("timestamp"))
     )
-    has_prev = F.col("_prev_ts") == F.col("timestamp") - F.expr("INTERVAL 1 HOUR")
-    lags = _fails(has_prev & ((F.col("pty_lag1") != F.col("_prev_pty"))
-                              | (F.col("delay_hours_lag1") != F.col("_prev_delay"))))
+    lags = _fails(F.col("pty_lag1") != F.col("_prev_pty")) | _fails(F.col("delay_hours_lag1") != F.col("_prev_delay"))
     reasons = F.filter(
         F.array(
             F.when(missing, F.lit("missing")),
@@ -112,15 +107,25 @@ def daily_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     v = F.col("measurement_value")
     code = F.col("category_code")
-    return s.groupBy("location_id", "base_date").agg(
+    hourly = s.groupBy("location_id", "base_date", "hour").agg(
         F.max("city").alias("city"),
         F.min(F.when(code == "T1H", v)).alias("min_t1h"),
         F.max(F.when(code == "T1H", v)).alias("max_t1h"),
-        F.avg(F.when(code == "T1H", v).cast("double")).alias("avg_t1h"),
-        F.sum(F.when(code == "RN1", v)).cast("decimal(20,2)").alias("rain_mm"),
+        F.sum(F.when(code == "T1H", v)).alias("sum_t1h"),
+        F.count(F.when(code == "T1H", v)).alias("n_t1h"),
+        F.sum(F.when(code == "RN1", v)).alias("rain_mm"),
         F.max(F.when(code == "WSD", v)).alias("max_wsd"),
-        F.count_distinct(F.when((code == "PTY") & (v >= 1), F.col("hour"))).alias("precip_hours"),
-        F.count_distinct(F.col("hour")).alias("hours_observed"),
+        F.max((code == "PTY") & (v >= 1)).alias("precip"),
+    )
+    return hourly.groupBy("location_id", "base_date").agg(
+        F.max("city").alias("city"),
+        F.min("min_t1h").alias("min_t1h"),
+        F.max("max_t1h").alias("max_t1h"),
+        (F.sum("sum_t1h").cast("double") / F.nullif(F.sum("n_t1h"), F.lit(0))).alias("avg_t1h"),
+        F.sum("rain_mm").cast("decimal(20,2)").alias("rain_mm"),
+        F.max("max_wsd").alias("max_wsd"),
+        F.count_if(F.col("precip") & F.col("hour").isNotNull()).alias("precip_hours"),
+        F.count("hour").alias("hours_observed"),
     )
 
 
@@ -171,17 +176,17 @@ def constraint_violations(w: Warehouse) -> DataFrame:
             nn = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in _NOT_NULL[table]])
             checks.append(F.count_if(nn).alias("not_null"))
         checks.append(F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("empty"))
-        base = df.agg(*checks)
+        flagged = df
+        if table == "fact_weather_measurement":
+            for name, (dim, key) in _FOREIGN_KEYS.items():
+                flagged = flagged.join(w.read(dim).select(key).distinct().withColumn(f"_{name}", F.lit(True)), key, "left")
+                checks.append(F.count_if(F.col(f"_{name}").isNull()).alias(name))
+        base = flagged.agg(*checks)
         dup = (
             df.where(~any_null).groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
             .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long"))
         )
-        extra = [dup.scalar().alias("pk_duplicate")]
-        if table == "fact_weather_measurement":
-            for name, (dim, key) in _FOREIGN_KEYS.items():
-                missing = df.join(w.read(dim).select(key).distinct(), key, "left_anti").agg(F.count(F.lit(1)))
-                extra.append(missing.scalar().alias(name))
-        row = base.select("*", *extra)
+        row = base.select("*", dup.scalar().alias("pk_duplicate"))
         names = [c for c in row.columns]
         stacked = row.select(F.explode(F.array(*[
             F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("violations")) for n in names

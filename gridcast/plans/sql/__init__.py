@@ -2,7 +2,8 @@
 
 Each statement reads the pipeline's tables as views registered under their
 own names and states the query's result independently of the Spark plan, so
-tests can compare the two.
+tests can compare the two. Files in ``series`` hold only their last SELECT,
+which follows the common steps in ``series/steps.sql``.
 """
 
 from __future__ import annotations
@@ -10,13 +11,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_SERIES = _HERE / "series"
 
 
 def load_sql(name: str) -> str:
     """The reference SQL text for a query name."""
-    return (_HERE / f"{name}.sql").read_text()
+    path = _HERE / f"{name}.sql"
+    if path.exists():
+        return path.read_text()
+    return (_SERIES / "steps.sql").read_text() + (_SERIES / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
     """Names of queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in (*_HERE.glob("*.sql"), *_SERIES.glob("*.sql")) if p.stem != "steps")

@@ -1,9 +1,9 @@
 -- Stored feature rows breaking the stored-feature rules, with every failed check in order.
 WITH f AS (
   SELECT *,
-    lag(timestamp) OVER w AS prev_ts, lag(pty) OVER w AS prev_pty, lag(delay_hours) OVER w AS prev_delay
+    first_value(pty) OVER w AS prev_pty, first_value(delay_hours) OVER w AS prev_delay
   FROM feature_delays
-  WINDOW w AS (PARTITION BY city ORDER BY timestamp)
+  WINDOW w AS (PARTITION BY city ORDER BY timestamp RANGE BETWEEN INTERVAL '1 hour' PRECEDING AND INTERVAL '1 hour' PRECEDING)
 ), c AS (
   SELECT timestamp, city,
     (day IS NULL OR hour IS NULL OR sin_hour IS NULL OR isnan(sin_hour) OR cos_hour IS NULL OR isnan(cos_hour)
@@ -19,9 +19,7 @@ WITH f AS (
       OR coalesce(delay_hours < 0, FALSE)) AS out_of_range,
     (coalesce(hour <> hour(timestamp), FALSE) OR coalesce(day <> day(timestamp), FALSE)
       OR coalesce(is_weekend <> CAST(dayname(timestamp) IN ('Saturday', 'Sunday') AS INTEGER), FALSE)) AS calendar,
-    coalesce(prev_ts = timestamp - INTERVAL '1 hour'
-      AND (pty_lag1 IS DISTINCT FROM prev_pty AND pty_lag1 IS NOT NULL AND prev_pty IS NOT NULL
-           OR delay_hours_lag1 IS DISTINCT FROM prev_delay AND delay_hours_lag1 IS NOT NULL AND prev_delay IS NOT NULL), FALSE) AS lags
+    (coalesce(pty_lag1 <> prev_pty, FALSE) OR coalesce(delay_hours_lag1 <> prev_delay, FALSE)) AS lags
   FROM f
 )
 SELECT timestamp, city,

@@ -2,13 +2,14 @@
 
 The load runs in a fixed order that makes every step safe to repeat:
 
-1. parse the batch and find new date, time and location members;
+1. parse the batch once, keep the parsed rows without their JSON text, and
+   find new date, time, location and category members;
 2. append the members, then reread the dimensions so ids are fixed on disk;
 3. keep the first arrival per natural key, drop keys already stored
-   (compared through the dimensions' natural values) and resolve the ids;
-4. write the run's inserted rows once, then append the facts from that copy;
-5. append rejected rows with their reason;
-6. record every scanned staging id as processed, after the facts commit.
+   (compared through the dimensions' natural values), resolve the ids and
+   append the facts;
+4. append rejected rows with their reason;
+5. record every scanned staging id as processed, after the facts commit.
 
 A stop between any two steps leaves a state from which a rerun converges:
 members and facts are insert-if-absent, and processed ids are only marks.
@@ -31,13 +32,14 @@ from gridcast.session import new_work_dir
 from gridcast.sources.tables import Warehouse
 
 INSERTED_COLUMNS = ("base_date", "base_time", "nx", "ny", "category_code", "measurement_value", "staging_id")
-# Natural key and winning staging row, stored beside each appended fact.
-FACT_LINEAGE = ("base_date", "base_time", "nx", "ny", "category_code", "staging_id")
+# Natural key, winning staging row and load, stored beside each appended fact.
+FACT_LINEAGE = ("base_date", "base_time", "nx", "ny", "category_code", "staging_id", "run")
 INSERTED_SCHEMA = T.StructType([
     T.StructField("base_date", T.DateType()), T.StructField("base_time", T.StringType()),
     T.StructField("nx", T.IntegerType()), T.StructField("ny", T.IntegerType()),
     T.StructField("category_code", T.StringType()), T.StructField("measurement_value", schemas.MEASURE),
-    T.StructField("staging_id", T.LongType()),
+    T.StructField("staging_id", T.LongType()), T.StructField("run", T.StringType()),
+    T.StructField("date_id", T.LongType()),
 ])
 
 
@@ -49,31 +51,25 @@ class NewMembers:
     categories: DataFrame
 
 
-def new_members(w: Warehouse, batch: DataFrame) -> NewMembers:
-    """Dimension members a staging batch introduces (rejected rows included)."""
+def new_members(w: Warehouse, batch: DataFrame, locations: DataFrame | None = None) -> NewMembers:
+    """Dimension members that parsed staging rows introduce (rejected rows included).
+
+    ``locations`` can name the attributes of new grid cells.
+    """
     return NewMembers(
         dates=wh.new_date_members(batch, w.read("dim_date"), w.read("holiday_calendar")),
         times=wh.new_time_members(batch, w.read("dim_time")),
-        locations=wh.new_location_members(batch, w.read("dim_location")),
+        locations=wh.new_location_members(batch, w.read("dim_location"), locations),
         categories=wh.new_category_members(batch, w.read("dim_category")),
     )
 
 
-def _batch_date_filter(batch: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """date_ids of the batch's dates; bounded by the calendar, so safe to broadcast."""
-    return F.broadcast(
-        dim_date.join(batch.select("base_date").where(F.col("base_date").isNotNull()).distinct(),
-                      "base_date", "left_semi").select("date_id"))
-
-
 def absent_first_arrivals(w: Warehouse, batch: DataFrame) -> DataFrame:
-    """The batch's first arrival per natural key, minus keys the fact table already holds."""
+    """The parsed batch's first arrival per natural key, minus keys the fact table already holds."""
     dims = {n: w.read(n) for n in ("dim_date", "dim_time", "dim_location", "dim_category")}
-    winners = obs.first_arrivals(obs.candidates(batch, dims["dim_category"]))
-    # Only stored facts of the batch's dates can collide; filter them before the shuffle.
-    stored_facts = w.read("fact_weather_measurement").join(
-        _batch_date_filter(batch, dims["dim_date"]), "date_id", "left_semi")
-    stored = wh.stored_natural_keys(stored_facts, dims["dim_date"], dims["dim_time"],
+    winners = obs.first_arrivals(obs.judge_items(batch, dims["dim_category"]).where("reason is null"))
+    # Only stored facts of the batch's dates can collide, so no others are read.
+    stored = wh.stored_natural_keys(w.facts_of(batch.select("base_date").distinct()), dims["dim_date"], dims["dim_time"],
                                     dims["dim_location"], dims["dim_category"])
     return winners.join(stored, list(obs.NATURAL_KEY), "left_anti")
 
@@ -85,35 +81,37 @@ def resolved_absent_facts(w: Warehouse, batch: DataFrame) -> DataFrame:
                            w.read("dim_location"), w.read("dim_category"))
 
 
-def load_batch(w: Warehouse, batch: DataFrame) -> DataFrame:
-    """Load one staging batch into the star; returns the inserted facts (natural key, value, id)."""
-    spark = w.spark
-    run = uuid.uuid4().hex[:12]
-    batch = w.write_result(f"batch-{run}", batch.select(
-        "staging_id", "raw_json", "base_date", "base_time", "nx", "ny", "load_timestamp", "processed"))
+def load_batch(w: Warehouse, staging: DataFrame, locations: DataFrame | None = None, run: str | None = None) -> DataFrame:
+    """Load staging rows into the star; returns the inserted facts (natural key, value, id).
 
-    members = new_members(w, batch)
+    ``locations`` can name the attributes of new grid cells, and ``run`` the
+    load that the facts are stored with.
+    """
+    run = run or uuid.uuid4().hex[:12]
+    batch = w.write_result(f"parsed-{run}", obs.parse_items(staging))
+
+    members = new_members(w, batch, locations)
     w.append("dim_date", members.dates)
     w.append("dim_time", members.times)
     w.append("dim_location", members.locations)
     w.append("dim_category", members.categories)
 
-    resolved = w.write_result(f"resolved-{run}", resolved_absent_facts(w, batch))
-    inserted = resolved.where(F.col("resolved"))
-    w.append("fact_weather_measurement", inserted, lineage=FACT_LINEAGE)
+    facts = resolved_absent_facts(w, batch).where("resolved").withColumn("run", F.lit(run))
+    w.append("fact_weather_measurement", facts, lineage=FACT_LINEAGE)
 
-    parsed = obs.parse_staging(batch, w.read("dim_category"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select("staging_id", "reason").unionByName(
-        resolved.where(~F.col("resolved")).select("staging_id", F.lit("unresolved_key").alias("reason")))
-    rejects.write.mode("append").parquet(f"{w.root}/staging_rejects")
+    judged = wh.resolve_keys(obs.judge_items(batch, w.read("dim_category")), w.read("dim_date"), w.read("dim_time"),
+                             w.read("dim_location"), w.read("dim_category"))
+    judged.select("staging_id", F.coalesce("reason", F.when(~F.col("resolved"), "unresolved_key")).alias("reason")).where(
+        "reason is not null").write.mode("append").parquet(f"{w.root}/staging_rejects")
 
     w.mark_processed(batch.select("staging_id"))
-    return spark.read.parquet(f"{w.root}/results/resolved-{run}").where(F.col("resolved")).select(
+    dates = w.read("dim_date").join(batch.select("base_date").distinct(), "base_date", "left_semi")
+    return inserted_facts(w).where((F.col("run") == run) & F.col("date_id").isin([r.date_id for r in dates.collect()])).select(
         *INSERTED_COLUMNS)
 
 
 def inserted_facts(w: Warehouse) -> DataFrame:
-    """Every fact this warehouse's loads appended, with its natural key and winning staging id."""
+    """Every fact this warehouse's loads appended, with its natural key, winning staging id and load."""
     return w.appended("fact_weather_measurement", INSERTED_SCHEMA)
 
 
@@ -150,6 +148,20 @@ def backfill_star_range(spark: SparkSession, data_dir: str, from_date: str | Non
     return run_star_backfill(new_warehouse(spark, data_dir, "star-backfill"), from_date, to_date)
 
 
+def new_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new, empty warehouse from all staging rows; returns every fact with its attributes.
+
+    The given dim_location only names the attributes of grid cells.
+    """
+    empty = ("dim_date", "dim_time", "dim_location", "dim_category", "fact_weather_measurement")
+    w = Warehouse(spark, data_dir, new_work_dir(spark, "new-warehouse"), own=empty)
+    load_batch(w, w.staging(), locations=Warehouse(spark, data_dir).read("dim_location"))
+    return wh.denormalize(w.read("fact_weather_measurement"), w.read("dim_date"), w.read("dim_time"),
+                          w.read("dim_location"), w.read("dim_category")).select(
+        "base_date", "base_time", "nx", "ny", "category_code", "measurement_value", "category_description", "unit",
+        "admin_district_code", "city", "sub_address", "day_of_week", "is_holiday")
+
+
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed flags of every staging row after one star load."""
     w = new_warehouse(spark, data_dir, "star-load")
@@ -167,36 +179,36 @@ def fact_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New date-dimension rows the unprocessed staging batch introduces."""
     w = Warehouse(spark, data_dir)
-    return new_members(w, w.unprocessed()).dates
+    return new_members(w, obs.parse_items(w.unprocessed())).dates
 
 
 def dim_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category rows that all staging rows introduce into a warehouse without categories."""
     staging = Warehouse(spark, data_dir).read("staging_weather")
-    return wh.new_category_members(staging, spark.createDataFrame([], schemas.TABLES["dim_category"]))
+    return wh.new_category_members(obs.parse_items(staging), spark.createDataFrame([], schemas.TABLES["dim_category"]))
 
 
 def dim_time_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New time-of-day dimension rows the unprocessed staging batch introduces."""
     w = Warehouse(spark, data_dir)
-    return new_members(w, w.unprocessed()).times
+    return new_members(w, obs.parse_items(w.unprocessed())).times
 
 
 def dim_location_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """New location-dimension rows for cells first seen in the unprocessed batch."""
     w = Warehouse(spark, data_dir)
-    return new_members(w, w.unprocessed()).locations
+    return new_members(w, obs.parse_items(w.unprocessed())).locations
 
 
 def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate facts of the unprocessed batch with their four ids, or resolved = false."""
     w = Warehouse(spark, data_dir)
-    batch = w.unprocessed()
+    batch = obs.parse_items(w.unprocessed())
     members = new_members(w, batch)
     dim_date = w.read("dim_date").unionByName(members.dates)
     dim_time = w.read("dim_time").unionByName(members.times)
     dim_location = w.read("dim_location").unionByName(members.locations)
-    cands = obs.candidates(batch, w.read("dim_category"))
+    cands = obs.judge_items(batch, w.read("dim_category")).where("reason is null")
     r = wh.resolve_keys(cands, dim_date, dim_time, dim_location, w.read("dim_category"))
     ids = ("date_id", "time_id", "location_id", "category_id")
     return r.select(

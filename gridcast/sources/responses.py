@@ -33,8 +33,8 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
-def fetch_status(responses: DataFrame) -> DataFrame:
-    """Every fetch with its outcome (timeout, http_error, malformed, no_data, api_error, ok)."""
+def with_status(responses: DataFrame) -> DataFrame:
+    """Parsed responses with their outcome (timeout, http_error, malformed, no_data, api_error, ok)."""
     p = parse_bodies(responses)
     status = (
         F.when(F.col("http_status").isNull(), F.lit("timeout"))
@@ -45,9 +45,14 @@ def fetch_status(responses: DataFrame) -> DataFrame:
         .when(~F.coalesce(F.col("_code") == F.lit(OK_CODE), F.lit(False)), F.lit("api_error"))
         .otherwise(F.lit("ok"))
     )
+    return p.withColumn("status", status)
+
+
+def fetch_status(responses: DataFrame) -> DataFrame:
+    """Every fetch with its outcome and item count."""
     count = F.when(F.col("_parsed"), F.coalesce(F.size("_items"), F.lit(0)))
-    return p.select("response_id", "nx", "ny", "base_date", "base_time", status.alias("status"),
-                    count.cast("int").alias("item_count"))
+    return with_status(responses).select(
+        "response_id", "nx", "ny", "base_date", "base_time", "status", count.cast("int").alias("item_count"))
 
 
 def usable(responses: DataFrame) -> DataFrame:

@@ -10,13 +10,18 @@ consumed are appended to ``<root>/staging_processed/`` and overlaid on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast import schemas
 from gridcast.session import path_exists
 
+# Appended rows of these tables lie in one folder for each value of a column, so that jobs read only what they need.
+FOLDER_PER = {"fact_weather_measurement": "date_id"}
+
 PROCESSED_IDS = T.StructType([T.StructField("staging_id", T.LongType(), True)])
 
 
@@ -25,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def write_by(df: DataFrame, column: str | None) -> DataFrameWriter:
+    """A writer with one folder for each value of a column, without a small file from every task in each."""
+    return df.hint("rebalance", F.col(column)).write.partitionBy(column) if column else df.write
+
+
 class Warehouse:
     """The staging, dimension, fact and feature tables of one deployment.
 
@@ -54,7 +64,19 @@ class Warehouse:
         paths = self._paths(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        # Folders per value and a plain base file cannot share one scan.
+        scans = [[p] for p in paths] if name in FOLDER_PER else [paths]
+        return reduce(DataFrame.unionByName, [
+            self.spark.read.schema(schema).parquet(*scan).select(*schema.fieldNames()) for scan in scans])
+
+    def facts_of(self, dates: DataFrame) -> DataFrame:
+        """Stored facts of some dates (base_date), at most one row for each day of the calendar.
+
+        The ids of the dates become a plain filter, which picks the folders
+        and row groups to read.
+        """
+        ids = self.read("dim_date").join(dates, "base_date", "left_semi").select("date_id").collect()
+        return self.read("fact_weather_measurement").where(F.col("date_id").isin([r.date_id for r in ids]))
 
     def staging(self) -> DataFrame:
         """staging_weather with processed flags set by earlier star loads."""
@@ -97,7 +119,7 @@ class Warehouse:
             raise ValueError("this warehouse view is read-only")
         schema = schemas.TABLES[name] if name in schemas.TABLES else df.schema
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *lineage)
-        out.write.mode("append").parquet(f"{self.root}/{name}")
+        write_by(out, FOLDER_PER.get(name)).mode("append").parquet(f"{self.root}/{name}")
 
     def appended(self, name: str, schema) -> DataFrame:
         """Rows this library appended to a table, read with an extended schema (lineage included)."""

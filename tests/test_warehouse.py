@@ -30,13 +30,13 @@ def test_second_load_inserts_nothing(spark, sf0001):
 
 def test_rerun_after_stop_before_marking_converges(spark, sf0001):
     w = fresh(spark, sf0001)
-    batch = obs.unprocessed(w.staging())
+    batch = obs.parse_items(obs.unprocessed(w.staging()))
     # Simulate a stop after the facts committed but before the ids were marked.
     members = wp.new_members(w, batch)
     w.append("dim_date", members.dates)
     w.append("dim_time", members.times)
     w.append("dim_location", members.locations)
-    w.append("fact_weather_measurement", wp.resolved_absent_facts(w, batch).where("resolved"),
+    w.append("fact_weather_measurement", wp.resolved_absent_facts(w, batch).where("resolved").withColumn("run", F.lit("stopped")),
              lineage=wp.FACT_LINEAGE)
     facts_before = w.read("fact_weather_measurement").count()
     assert wp.run_star_load(w).count() == 0
