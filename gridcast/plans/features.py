@@ -279,6 +279,16 @@ def replay_hourly_features(spark: SparkSession, data_dir: str, start: str | date
     return run_replay(new_warehouse(spark, data_dir, "replay"), start, end)
 
 
+def replay_hourly_features_range(spark: SparkSession, data_dir: str, start: str | datetime | None = None,
+                                 end: str | datetime | None = None) -> DataFrame:
+    """Rows that replaying the hourly job from start to end writes, both hours included.
+
+    A row's timestamp lies at most two hours before start. An empty range
+    writes nothing.
+    """
+    return replay_hourly_features(spark, data_dir, start, end)
+
+
 def trailing_window_filter(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None,
                            zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Star rows of the three local hours ending at the hour of a UTC run time.

@@ -13,7 +13,7 @@ from gridcast import schemas
 from gridcast.functions.columns import delay_noise, json_object
 from gridcast.model import delay_model as dm
 from gridcast.plans import features as feat
-from gridcast.plans import ingest
+from gridcast.plans import catch_up, ingest, staging
 from gridcast.plans import warehouse as wp
 from gridcast.session import shared_dir
 from gridcast.sources import scoring
@@ -136,3 +136,89 @@ def test_noise_does_not_depend_on_the_session_zone(spark):
         found.add(row.select(delay_noise("city", "t")).first()[0])
     spark.conf.set("spark.sql.session.timeZone", zone)
     assert len(found) == 1
+
+
+def hours(rows):
+    return sorted(r.timestamp.hour for r in rows.collect())
+
+
+def stored_star(spark):
+    """A warehouse holding the made-up star with all its facts."""
+    root = new_root(spark)
+    w = Warehouse(spark, f"{root}/base", f"{root}/wh", own=("fact_weather_measurement",))
+    for facts in star_with_gaps(spark, root).values():
+        w.append("fact_weather_measurement", facts)
+    return w
+
+
+def test_replay_covers_exactly_its_range(spark):
+    w = stored_star(spark)
+    assert hours(feat.run_replay(w, "2025-02-03 11:00", "2025-02-03 11:00")) == [10]
+    assert hours(feat.run_replay(w, "2025-02-03 12:00", "2025-02-03 11:00")) == []
+    assert hours(feat.run_replay(w)) == [9, 12]
+    assert hours(feat.run_replay(w)) == []
+
+
+def test_stopped_replay_goes_on_with_the_first_open_block(spark, monkeypatch):
+    whole, stopped = stored_star(spark), stored_star(spark)
+    span = ("2025-02-02 12:00", "2025-02-03 12:00")
+    feat.run_replay(whole, *span)
+    insert, calls = feat.insert_absent_features, []
+
+    def stop_at_second(w, computed, run):
+        calls.append(run)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return insert(w, computed, run)
+
+    monkeypatch.setattr(feat, "insert_absent_features", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        feat.run_replay(stopped, *span, block_days=1)
+    assert hours(feat.run_replay(stopped, *span, block_days=1)) == [12] and len(calls) == 3
+    one, other = (w.read("feature_delays") for w in (whole, stopped))
+    assert one.count() == 3 and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_hourly_job_reads_only_the_folders_of_its_dates(spark):
+    w = stored_star(spark)
+    plan = feat.star_rows(w, date(2025, 2, 3), date(2025, 2, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_id" in plan and "(date_id" in plan.split("PartitionFilters: ")[1]
+
+
+def test_catch_up_finishes_what_a_stopped_run_left(spark, sf0001, monkeypatch):
+    whole, stopped = (Warehouse(spark, sf0001, new_root(spark)) for _ in range(2))
+    expected = catch_up.run_catch_up(whole)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(catch_up, "run_replay", stop)
+        catch_up.run_catch_up(stopped)
+    written = catch_up.run_catch_up(stopped)
+    assert written.count() == expected.count() > 0 and written.exceptAll(expected).isEmpty()
+    assert catch_up.run_catch_up(stopped).isEmpty()
+
+
+def test_new_warehouse_holds_every_first_arrival_with_its_place(spark, sf0001):
+    facts = wp.new_warehouse_load(spark, sf0001)
+    key = ["base_date", "base_time", "nx", "ny", "category_code", "measurement_value"]
+    expected = staging.dedupe_staging_observations(spark, sf0001).where(
+        "nx is not null and ny is not null and base_time rlike '^([01][0-9]|2[0-3])[0-5][0-9]$'").select(*key)
+    assert facts.select(*key).exceptAll(expected).isEmpty() and expected.exceptAll(facts.select(*key)).isEmpty()
+    place = ["nx", "ny", "admin_district_code", "city", "sub_address"]
+    places = staging.current_location_lookup(spark, sf0001).select(*place)
+    assert facts.select(*place).distinct().exceptAll(places).isEmpty() and facts.where("city <> 'UNKNOWN'").count() > 0
+
+
+def test_retraining_promotes_only_a_model_that_is_no_worse(spark, sf0001):
+    registry = new_root(spark)
+    features = Warehouse(spark, sf0001).read("feature_delays")
+    n = dm.training_set(features, "Saebyeol").count()
+    row = dm.retrain(features, registry, settings=dm.ForestSettings(num_trees=3, max_depth=4)).first()
+    known = n - dm.holdout_size(n)
+    assert (row.current_train_rows, row.candidate_train_rows, row.test_rows) == (known - dm.holdout_size(known), known, n - known)
+    assert row.promoted == (row.candidate_rmse <= min(0.5, row.current_rmse))
+    used = dm.model_in_use(spark, registry, "Saebyeol")
+    assert ("/candidate-" in used) == row.promoted
+    dm.load(spark, used)
