@@ -2,10 +2,10 @@
 
 Dimension members are deduplicated on their natural key and given ids that
 continue after the largest stored id, ranked by natural key, so a rerun over
-the same input assigns the same ids. The member sets ranked here are bounded
-by the calendar (dates), the minutes of a day (times) and the national grid
-(cells), never by the number of observations, so ranking each set in one
-window is safe; everything before the ranking is a distributed aggregate.
+the same input assigns the same ids. Dates, times and categories are bounded
+by the calendar, the minutes of a day and the known codes, so each set is
+ranked in one window. Grid cells grow with the data and are ranked column by
+column of the grid.
 """
 
 from __future__ import annotations
@@ -20,10 +20,21 @@ FACT_IDS = ("date_id", "time_id", "location_id", "category_id")
 
 
 def _next_ids(members: DataFrame, stored: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    """Give new members ids after the largest stored id, in natural-key order."""
+    """Give new members ids after the largest stored id, in natural-key order.
+
+    Members with a key of several columns are ranked among those that share
+    the first one, after the number of members with a smaller one, so that no
+    task has to sort them all.
+    """
     top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    rank = F.row_number().over(Window.orderBy(*order))
-    return members.withColumn(id_col, top + rank)
+    first, *others = order
+    if not others:
+        return members.withColumn(id_col, top + F.row_number().over(Window.orderBy(first)))
+    smaller = Window.orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    before = members.groupBy(first).agg(F.count(F.lit(1)).alias("_n")).select(
+        first, F.coalesce(F.sum("_n").over(smaller), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy(first).orderBy(*others))
+    return members.join(before, first).withColumn(id_col, top + F.col("_before") + rank).drop("_before")
 
 
 def new_date_members(batch: DataFrame, dim_date: DataFrame, holidays: DataFrame) -> DataFrame:

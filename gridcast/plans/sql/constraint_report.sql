@@ -30,5 +30,6 @@ SELECT table_name, check_name, CAST(violations AS BIGINT) AS violations FROM (
   UNION ALL SELECT 'fact_weather_measurement', 'fk_category', count(*) FROM fact_weather_measurement f WHERE NOT EXISTS (SELECT 1 FROM dim_category d WHERE d.category_id = f.category_id)
   UNION ALL SELECT 'feature_delays' AS table_name, 'pk_null' AS check_name, count(*) FILTER (WHERE timestamp IS NULL OR city IS NULL) AS violations FROM feature_delays
   UNION ALL SELECT 'feature_delays', 'pk_duplicate', coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM feature_delays WHERE timestamp IS NOT NULL AND city IS NOT NULL GROUP BY timestamp, city)
+  UNION ALL SELECT 'feature_delays', 'not_null', count(*) FILTER (WHERE timestamp IS NULL OR city IS NULL) FROM feature_delays
   UNION ALL SELECT 'feature_delays', 'empty', CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM feature_delays
 )
