@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE, WORD, MARK = 0, 1, 2
 BYTES_AT_ONCE = 4 << 20  # array operations hold about 50 bytes for each byte of text
@@ -21,7 +22,6 @@ def _kinds() -> np.ndarray:
 
 
 KINDS = _kinds()
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Words(NamedTuple):
@@ -62,9 +62,9 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 def hashed_words(texts: pa.Array, fold: bool, marks: bool) -> Words:
     """Runs of letters and digits, and with `marks` also runs of other visible characters.
 
-    `fold` lower-cases A-Z.
+    `fold` lower-cases letters of every script.
     """
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pc.utf8_lower(texts.cast(pa.large_string())) if fold else texts)
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
     kinds = KINDS[data]
@@ -74,7 +74,7 @@ def hashed_words(texts: pa.Array, fold: bool, marks: bool) -> Words:
     lengths = np.diff(np.append(begins, len(data)))
     place = np.arange(len(data)) - np.repeat(begins, lengths)
     powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C15, np.uint64))
-    values = (LOWER if fold else np.arange(256, dtype=np.uint8))[data].astype(np.uint64) + np.uint64(1)
+    values = data.astype(np.uint64) + np.uint64(1)
     hashes = mix(np.add.reduceat(values * powers[place], begins))
     kept = kinds[begins] != SPACE if marks else kinds[begins] == WORD
     return Words(hashes[kept], np.searchsorted(begins[kept], offsets))

@@ -124,7 +124,7 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     def prose(n):
         return " ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(n))
 
-    items = [(i, f"{prose(20)}? {prose(6)}.") for i in range(25)] + [(30, None), (31, ""), (32, "?"), (33, "one sentence of seven words in all")]
+    items = [(i, f"{prose(20)}? {prose(6)}.") for i in range(25)] + [(30, None), (31, ""), (32, "?"), (33, "one sentence of seven words in all"), (34, "Élan près du ñandú, où ça? Überall wächst ähnlich")]
     texts = {i: prose(draw.randint(0, 400)) for i in range(40)}
     expected = set()
     for i in range(40, 70):
@@ -132,9 +132,10 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
         body = item[1] if i % 2 else item[1].upper().replace(" ", "\n", 3)
         texts[i] = f"{prose(draw.randint(0, 300))} {body} {prose(draw.randint(0, 300))}"
         expected.add((i, item[0]))
-    texts |= {80: None, 81: "", 82: items[3][1][:60], 83: "x, one sentence of seven words in ALL!"}
+    texts |= {80: None, 81: "", 82: items[3][1][:60], 83: "x, one sentence of seven words in ALL!",
+              84: "AVANT! ÉLAN PRÈS DU ÑANDÚ, OÙ ÇA?! ÜBERALL WÄCHST ÄHNLICH"}
     table = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, item_id int")
     benchmark = split_items(spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark).collect()} == expected | {(83, 33)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark).collect()} == expected | {(83, 33), (84, 34)}
     assert find_leaks(table.limit(0), benchmark).count() == 0
     assert find_leaks(table, benchmark.limit(0)).count() == 0
