@@ -34,13 +34,18 @@ def _byte_characters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes batches of texts to flat token ids, without special tokens."""
+    """Encodes batches of texts to flat token ids, without adding special tokens.
 
-    def __init__(self, path: str):
+    A special token's name within a text becomes that token, or ordinary ids
+    with `names_as_text`, so that no text can hold a separator.
+    """
+
+    def __init__(self, path: str, names_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = names_as_text
         whole = self._whole
         self.space = "Ġ" if whole(" a") != whole("a") else ""
         self.lower = whole("A") == whole("a")
@@ -107,9 +112,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, names_as_text: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, loaded once per Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, names_as_text)
 
 
 def in_text_blocks(batches, text: str = "text", most: int = BYTES_AT_ONCE):
