@@ -23,7 +23,7 @@ UNSAFE_SPACE = r"[\s\v\p{Z}\x{85}] "
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 MOST_CACHED_WORDS = 500_000
 # Distinct words grow with the text taken at once; so does memory.
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 4 << 20
 
 
 def _byte_characters() -> dict[int, str]:

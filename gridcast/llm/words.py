@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE, WORD, MARK = 0, 1, 2
-BYTES_AT_ONCE = 4 << 20  # array operations hold about 50 bytes for each byte of text
+BYTES_AT_ONCE = 1 << 20  # array operations hold about 50 bytes for each byte of text
 
 
 def _kinds() -> np.ndarray:
