@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import (
-    benchmark_overlap, embeddings, fingerprints, line_runs, packing, quality, token_records, toxicity, url_rules)
+    benchmark_overlap, embeddings, filter_audit, fingerprints, hard_negatives, line_runs, main_text, packing, quality, token_records,
+    toxicity, url_rules)
 from gridcast.session import new_work_dir
 
 
@@ -85,3 +86,26 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     token_records.write_records(_read(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     index = token_records.write_index(spark, path)
     return index.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract_main_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def anchor_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, by scores of whole numbers.
+
+    Every seventh vector counts for the next label, as if it were mislabelled.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    number = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.transform(number, lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x * 256)))
+    rows = _read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), moved.alias("label"), finite.alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, "id % 100 = 0")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
