@@ -20,6 +20,7 @@ ENDS = {
     "body": ({"head"}, {"body"}),
 }
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")  # where a page was cut off
 NAMING = ("class", "id", "role")
 LABEL = "data-main"
 
@@ -40,7 +41,7 @@ class PageTree(HTMLParser):
         self.open: Counter = Counter()
         self.leaf: int | None = None
         self.link = 0  # how many elements were open where the current link began
-        self.feed(html)
+        self.feed(UNFINISHED_TAG.sub("", html))
         self.close()
         self.texts = [None if t is None else " ".join("".join(t).split()) for t in self.texts]
 
