@@ -133,7 +133,7 @@ def replayed_rows(staging: DataFrame) -> DataFrame:
 
 def item_cell_mismatch(staging: DataFrame) -> DataFrame:
     """Staged items naming another grid cell than the request they were stored under."""
-    cell = F.from_json("raw_json", ITEM_CELL)
+    cell = json_object("raw_json", ITEM_CELL)
     return (
         staging.select("staging_id", "nx", "ny", cell.alias("_cell"))
         .select("staging_id", "nx", "ny",

@@ -30,6 +30,17 @@ def flatten_response_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_date", "base_time", "category", "obsr_value")
 
 
+def not_staged(w: Warehouse, responses: DataFrame, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
+    """Responses without rows in staging; these name their response, so one that a stopped run staged is not staged again.
+
+    With the range of the responses' ids, only the staged rows of that range are read.
+    """
+    staged = w.appended("staging_weather", INGESTED)
+    if first_id is not None:
+        staged = staged.where(F.col("response_id").between(first_id, last_id))
+    return responses.join(staged.distinct(), "response_id", "left_anti")
+
+
 def new_responses(w: Warehouse) -> DataFrame:
     """Responses not yet ingested by an earlier run."""
     landed = w.read("weather_responses")
@@ -37,8 +48,7 @@ def new_responses(w: Warehouse) -> DataFrame:
     if w.root and path_exists(w.spark, done_path):
         done = w.spark.read.schema(INGESTED).parquet(done_path)
         landed = landed.join(done, "response_id", "left_anti")
-    # Staged rows name their response, so a run that stopped before marking it is not repeated.
-    return landed.join(w.appended("staging_weather", INGESTED).distinct(), "response_id", "left_anti")
+    return not_staged(w, landed)
 
 
 def run_ingest(w: Warehouse, load_timestamp: datetime | None = None) -> DataFrame:

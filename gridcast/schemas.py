@@ -105,5 +105,4 @@ RESPONSE_ENVELOPE = _struct(
 SCORING_PAYLOAD = _struct(
     ("columns", T.ArrayType(_S)),
     ("data", T.ArrayType(T.ArrayType(_S))),
-    ("_corrupt_record", _S),
 )

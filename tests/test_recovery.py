@@ -7,13 +7,14 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.functions.columns import delay_noise, json_object
 from gridcast.model import delay_model as dm
 from gridcast.plans import features as feat
-from gridcast.plans import catch_up, ingest, staging
+from gridcast.plans import catch_up, ingest, model, staging
 from gridcast.plans import warehouse as wp
 from gridcast.session import shared_dir
 from gridcast.sources import scoring
@@ -127,6 +128,18 @@ def test_payload_index_is_free_and_numbers_are_plain(spark):
     assert found[scoring.NUMERIC_COLUMNS[0]] is None and found[scoring.NUMERIC_COLUMNS[1]] == 2.5
 
 
+def test_only_one_whole_payload_can_be_scored(spark):
+    columns = ["timestamp", "city", *scoring.NUMERIC_COLUMNS]
+    good = json.dumps({"columns": columns, "data": [[None] * len(columns)]})
+    texts = {good: None, f" {good} \n": None, f"{good} junk": "bad_json", f"{good}{good}": "bad_json", good[:-1]: "bad_json",
+             f"[{good}]": "bad_json", json.dumps({"columns": columns, "data": "x"}): "bad_json", json.dumps({"columns": columns, "data": []}): "empty",
+             json.dumps({"columns": columns[1:], "data": [[1]]}): "missing_column"}
+    requests = spark.createDataFrame([(i, datetime(2025, 2, 3), "application/json", t) for i, t in enumerate(texts)],
+                                     schemas.TABLES["scoring_requests"])
+    found = {r.request_id: r.reason for r in scoring.classify_requests(requests).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_noise_does_not_depend_on_the_session_zone(spark):
     row = spark.sql("select 'c' city, timestamp_ntz'2025-03-09 02:30:00' t")
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -221,4 +234,71 @@ def test_retraining_promotes_only_a_model_that_is_no_worse(spark, sf0001):
     assert row.promoted == (row.candidate_rmse <= min(0.5, row.current_rmse))
     used = dm.model_in_use(spark, registry, "Saebyeol")
     assert ("/candidate-" in used) == row.promoted
-    dm.load(spark, used)
+    assert dm.serving_model(features, "Saebyeol", registry).path == used
+    scored = model.score_stored_features(spark, sf0001, "Saebyeol", registry)
+    expected = dm.predict(dm.load(spark, used), dm.training_set(features, "Saebyeol")).select("timestamp", "city", "delay_hours", "y_pred")
+    assert scored.count() == n and scored.exceptAll(expected).isEmpty()
+    # A second run compares with the model in use.
+    again = dm.retrain(features, registry, settings=dm.ForestSettings(num_trees=3, max_depth=4)).first()
+    assert again.current_rmse == (row.candidate_rmse if row.promoted else row.current_rmse)
+    assert again.current_train_rows == (row.candidate_train_rows if row.promoted else row.current_train_rows)
+
+
+def test_feature_stream_loses_no_hour_when_stopped_while_it_stores_the_latest(spark, monkeypatch):
+    root = new_root(spark)
+    landing = f"{root}/landing"
+    parts = star_with_gaps(spark, root)
+
+    def run(folder):
+        w = Warehouse(spark, f"{root}/base", f"{root}/{folder}", own=("fact_weather_measurement",))
+        jobs.hourly_features_stream(w, landing, f"{root}/{folder}-checkpoint").awaitTermination()
+        return w
+
+    write, stopped = DataFrameWriter.parquet, []
+
+    def stop_once(self, path, *args, **kwargs):
+        if "_latest_observed_hour/batch=1" in path and not stopped:
+            stopped.append(path)
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    for i, facts in enumerate(parts.values()):
+        facts.coalesce(1).write.mode("append").parquet(landing)
+        if i == 0:
+            run("stopped")
+    with monkeypatch.context() as m, pytest.raises(Exception):
+        m.setattr(DataFrameWriter, "parquet", stop_once)
+        run("stopped")
+    assert stopped
+    one, other = (run(folder).read("feature_delays") for folder in ("stopped", "whole"))
+    assert one.count() == other.count() > 0 and one.exceptAll(other).isEmpty()
+
+
+def test_response_stream_equals_one_ingest_whatever_the_files_and_stops(spark, sf0001, monkeypatch):
+    root = new_root(spark)
+    responses = Warehouse(spark, sf0001).read("weather_responses")
+    w = Warehouse(spark, sf0001, f"{root}/wh")
+
+    def run():
+        jobs.ingest_stream(w, f"{root}/landing", f"{root}/checkpoint").awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for part in range(3):
+        responses.where(f"response_id % 3 = {part}").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        if part == 1:  # the rows are staged, but the batch doesn't end
+            with monkeypatch.context() as m, pytest.raises(Exception):
+                m.setattr(jobs.resp, "unusable", stop)
+                run()
+        else:
+            run()
+    run()
+    found = w.appended("staging_weather", jobs.STAGED)
+    expected = ingest.ingest_responses(spark, sf0001)
+    columns = [c for c in expected.columns if c not in ("staging_id", "load_timestamp")]
+    assert found.select(*columns).exceptAll(expected.select(*columns)).isEmpty() and found.count() == expected.count() > 0
+    ids = w.read("staging_weather").agg(F.count("*").alias("n"), F.count_distinct("staging_id").alias("ids")).first()
+    assert ids.n == ids.ids
+    reasons = spark.read.parquet(f"{w.root}/stream_response_rejects")
+    assert reasons.count() == responses.count() - found.select("response_id").distinct().count()
