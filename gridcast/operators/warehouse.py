@@ -19,7 +19,7 @@ from gridcast.functions.columns import padded_time, valid_hhmm
 FACT_IDS = ("date_id", "time_id", "location_id", "category_id")
 
 
-def _next_ids(members: DataFrame, stored: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+def next_ids(members: DataFrame, stored: DataFrame, id_col: str, order: list[str]) -> DataFrame:
     """Give new members ids after the largest stored id, in natural-key order.
 
     Members with a key of several columns are ranked among those that share
@@ -56,7 +56,7 @@ def new_date_members(batch: DataFrame, dim_date: DataFrame, holidays: DataFrame)
             F.when(F.col("_h"), F.lit("TRUE")).otherwise(F.lit("FALSE")).alias("is_holiday"),
         )
     )
-    return _next_ids(rows, dim_date, "date_id", ["base_date"]).select(
+    return next_ids(rows, dim_date, "date_id", ["base_date"]).select(
         "date_id", "base_date", "year", "month", "day", "day_of_week", "is_holiday")
 
 
@@ -75,7 +75,7 @@ def new_category_members(batch: DataFrame, dim_category: DataFrame) -> DataFrame
     )
     rows = (seen.join(F.broadcast(known), "category_code")
             .join(dim_category.select("category_code"), "category_code", "left_anti"))
-    return _next_ids(rows, dim_category, "category_id", ["category_code"]).select(
+    return next_ids(rows, dim_category, "category_id", ["category_code"]).select(
         F.col("category_id").cast("long"), "category_code", "category_description", "unit", "effective_date",
         F.lit(None).cast("date").alias("expiration_date"), F.lit(True).alias("is_current"))
 
@@ -89,7 +89,7 @@ def new_time_members(batch: DataFrame, dim_time: DataFrame) -> DataFrame:
         .join(dim_time.select("base_time"), "base_time", "left_anti")
         .withColumn("hour", F.substring("base_time", 1, 2).cast("short"))
     )
-    return _next_ids(times, dim_time, "time_id", ["base_time"]).select("time_id", "base_time", "hour")
+    return next_ids(times, dim_time, "time_id", ["base_time"]).select("time_id", "base_time", "hour")
 
 
 def new_location_members(batch: DataFrame, dim_location: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def new_location_members(batch: DataFrame, dim_location: DataFrame, attributes:
         known = current_locations(attributes).withColumnRenamed("location_id", "_known")
         cells = cells.join(known, ["nx", "ny"], "left").withColumns(
             {c: F.when(F.col("_known").isNull(), config.UNKNOWN).otherwise(F.col(c)) for c in texts})
-    return _next_ids(cells, dim_location, "location_id", ["nx", "ny"]).select(
+    return next_ids(cells, dim_location, "location_id", ["nx", "ny"]).select(
         "location_id", "nx", "ny", "admin_district_code", "city", "sub_address",
         "effective_date", "expiration_date", "is_current")
 
