@@ -41,7 +41,7 @@ def test_url_verdicts(spark):
 
 def earlier(texts, least):
     """Lines of runs of at least so many words that occur earlier, by trying all runs."""
-    lines = [(d, i, line.strip()) for d in sorted(texts) for i, line in enumerate((texts[d] or "").split("\n")) if line.strip()]
+    lines = [(d, i, tuple(line.split())) for d in sorted(texts) for i, line in enumerate((texts[d] or "").split("\n")) if line.split()]
     found, seen = set(), set()
     for at, (d, _, _) in enumerate(lines):
         words, run = 0, []
@@ -49,7 +49,7 @@ def earlier(texts, least):
             if other != d:
                 break
             run.append((d, number))
-            words += len(line.split(" "))
+            words += len(line)
             key = tuple(x[2] for x in lines[at:at + len(run)])
             if words >= least:
                 if key in seen:
@@ -58,7 +58,7 @@ def earlier(texts, least):
     return found
 
 
-def test_repeated_runs_go_and_others_stay(spark):
+def test_repeated_runs_go_and_all_else_stays(spark):
     draw = random.Random(8)
 
     def line(n):
@@ -71,22 +71,26 @@ def test_repeated_runs_go_and_others_stay(spark):
         run = draw.choice(shared)
         first = draw.randrange(len(run))
         texts[d] = "\n".join([*parts[0], *run[first:first + draw.randint(1, 9)], "", *parts[1]])
-    texts |= {70: None, 71: "", 72: "\n \n", 73: texts[4], 74: "\n".join([line(30)] * 5)}
+    long = [line(10) for _ in range(8)]
+    # Two runs of 40 words from different documents, side by side, are no run of 80.
+    halves = {200 + i: [line(10) for _ in range(4)] for i in range(20)}
+    texts |= {d: "\n".join(half) for d, half in halves.items()}
+    texts |= {300 + i: "\n".join([*halves[200 + i], *halves[201 + i]]) for i in range(0, 20, 2)}
+    texts |= {70: None, 71: "", 72: "\n \n", 73: texts[4], 74: "\n".join([line(30)] * 5), 75: "\n".join(long), 76: "\r\n".join(long),
+              77: "\n".join("\t" + x.replace(" ", "\u00a0 ", 3) for x in long), 78: "x\n" + "\n\n".join(long) + "\ny"}
     rows = [(d, t, 0) for d, t in texts.items()] + [(5, texts[5], 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, line int")
     found = drop_repeated_lines(table).collect()
     assert len(found) == len(rows)
-    must, may = earlier(texts, 50), earlier(texts, 25)
+    gone = earlier(texts, 50)
+    assert {76, 77, 78} <= {d for d, _ in gone} and not any(d >= 200 for d, _ in gone)
     for r in found:
         if texts[r.doc_id] is None:
             assert r.text is None
             continue
         lines = texts[r.doc_id].split("\n")
-        keep = [x for i, x in enumerate(lines) if (r.doc_id, i) not in must]
-        least = [x for i, x in enumerate(lines) if (r.doc_id, i) not in may]
-        left = r.text.split("\n") if r.removed_lines < len(lines) else []
-        assert len(lines) - len(left) == r.removed_lines
-        assert set(least) <= set(left) <= set(keep)
+        assert r.text == "\n".join(x for i, x in enumerate(lines) if (r.doc_id, i) not in gone)
+        assert r.removed_lines == sum((r.doc_id, i) in gone for i in range(len(lines)))
     assert drop_repeated_lines(table.limit(0)).count() == 0
 
 
