@@ -196,7 +196,7 @@ def stored_natural_keys(facts: DataFrame, dim_date: DataFrame, dim_time: DataFra
                         dim_location: DataFrame, dim_category: DataFrame, *more: str) -> DataFrame:
     """Natural keys (date, time, cell, code) of stored facts, read through the dimensions, and more of their columns."""
     return (
-        facts.select(*FACT_IDS, *more)
+        facts.select(*dict.fromkeys((*FACT_IDS, *more)))
         .join(F.broadcast(dim_date.select("date_id", "base_date")), "date_id")
         .join(F.broadcast(dim_time.select("time_id", "base_time")), "time_id")
         .join(dim_location.select("location_id", "nx", "ny"), "location_id")

@@ -75,7 +75,8 @@ def reconcile_facts_with_staging(spark: SparkSession, data_dir: str) -> DataFram
         "problem is not null")
 
 
-def _differs(column: str) -> Column:
+def differs(column: str) -> Column:
+    """Whether a feature of the rows "stored" and "current" differs; missing values are equal."""
     stored, current = (nan_to_null(F.col(f"{side}.{column}")) for side in ("stored", "current"))
     return (stored.isNull() != current.isNull()) | F.coalesce(F.abs(stored - current) > LEAST_DIFFERENCE, F.lit(False))
 
@@ -85,7 +86,7 @@ def stale_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     stored = w.read("feature_delays").dropDuplicates(["timestamp", "city"]).alias("stored")
     current = ser.feature_rows(star_rows(w), CITY).alias("current")
-    changed = F.array_compact(F.array(*[F.when(_differs(c), F.lit(c)) for c in COMPARED_FEATURES]))
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in COMPARED_FEATURES]))
     return stored.join(current, ["timestamp", "city"]).select(
         "timestamp", "city", changed.alias("changed"), nan_to_null("stored.delay_hours").alias("stored_delay"),
         nan_to_null("current.delay_hours").alias("current_delay")).where(F.size("changed") > 0)

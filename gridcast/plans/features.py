@@ -174,7 +174,7 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
     return {"computed": computed, "inserted": absent, "counts": counts}
 
 
-def _cells_with_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> DataFrame:
+def cells_with_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> DataFrame:
     """Reduced cells of all series, recording the rejected series as a side output.
 
     The cells feed both the reject report and the build, so they are
@@ -192,7 +192,7 @@ def run_build_features(w: Warehouse) -> dict[str, DataFrame]:
     """Features for every city over all stored facts; absent rows are appended."""
     run = uuid.uuid4().hex[:12]
     rows = star_rows(w)
-    cells = _cells_with_rejects(w, rows, CITY, run)
+    cells = cells_with_rejects(w, rows, CITY, run)
     try:
         return insert_absent_features(w, ser.feature_rows(rows, CITY, cells=cells), run)
     finally:
@@ -204,7 +204,7 @@ def run_hourly_features(w: Warehouse, as_of: str | datetime | None = None) -> di
     run = uuid.uuid4().hex[:12]
     h = observed_hour(w) if as_of is None else _as_ts(as_of).replace(minute=0, second=0, microsecond=0)
     rows = trailing_rows(star_rows(w, *window_dates(h, h)) if h else star_rows(w), h)
-    cells = _cells_with_rejects(w, rows, WINDOW, run)
+    cells = cells_with_rejects(w, rows, WINDOW, run)
     try:
         return insert_absent_features(w, ser.latest_per_series(ser.feature_rows(rows, WINDOW, cells=cells), WINDOW), run)
     finally:
@@ -231,7 +231,7 @@ def run_replay(w: Warehouse, start: str | datetime | None = None, end: str | dat
         run = f"{replay}-{first:%Y%m%d%H}"
         windows = windowed_rows(star_rows(w, *window_dates(first, last))).where(
             F.col("window_end").between(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (first, last)]))
-        cells = _cells_with_rejects(w, windows, WINDOW, run)
+        cells = cells_with_rejects(w, windows, WINDOW, run)
         try:
             written = written.unionByName(insert_absent_features(w, first_emitted(windows, cells), run)["inserted"])
         finally:

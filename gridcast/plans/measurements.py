@@ -1,4 +1,4 @@
-"""Jobs over stored measurements: outliers, weather spells and the history of locations."""
+"""Jobs over stored measurements: outliers, silent cells, weather spells and the history of locations."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from gridcast.sources.tables import Warehouse, write_by
 
 FACT_KEY = ("date_id", "time_id", "location_id", "category_id")
 SMOOTH_MEASURES = ("REH", "T1H", "UUU", "VVV", "WSD")
+# Measures that change gradually from place to place; codes and directions can't be averaged.
+SPATIAL_MEASURES = ("REH", "RN1", "T1H", "UUU", "VVV", "WSD")
 
 
 def timed_facts(w: Warehouse, facts: DataFrame | None = None) -> DataFrame:
@@ -73,6 +75,53 @@ def clean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_outliers(Warehouse(spark, data_dir), Warehouse(spark, data_dir, root, own=("fact_weather_measurement",)))
 
 
+def neighbour_estimates(facts: DataFrame, radius: int = 80) -> DataFrame:
+    """Estimates for the hours in which a cell has no value for a measure, from the cells around it.
+
+    `facts` are `timed_facts` with their cell (nx, ny). An estimate is the
+    mean of the values that cells up to `radius` grid steps away have in the
+    same hour, weighted by 1 / distance squared; without any, the gap stays.
+    Facts become one row for each cell and hour first. Values and gaps then
+    meet by hour, measure and tile of the grid, so only cells of adjoining
+    tiles are compared.
+    """
+    def mean(code):
+        value = F.when(F.col("category_code") == code, F.col("measurement_value"))
+        return (F.sum(value).cast("double") / F.count(value)).alias(code)
+
+    hours = facts.where("timestamp is not null").groupBy("nx", "ny", hour_start("timestamp").alias("hour_start")).agg(
+        *[mean(code) for code in SPATIAL_MEASURES])
+    measures = F.explode(F.array(*[F.struct(F.lit(code).alias("category_code"), F.col(code).alias("value")) for code in SPATIAL_MEASURES]))
+    values = hours.select("nx", "ny", "hour_start", measures.alias("_m")).select("nx", "ny", "hour_start", "_m.*").where("value is not null")
+    # Each hour with facts also stands for the silent ones up to the cell's next.
+    one = F.expr("interval 1 hour")
+    following = F.lead("hour_start").over(Window.partitionBy("nx", "ny").orderBy("hour_start"))
+    missing = F.filter(F.array(*[F.when(F.col(code).isNull(), F.lit(code)) for code in SPATIAL_MEASURES]), lambda c: c.isNotNull())
+    spans = hours.select("nx", "ny", "hour_start", missing.alias("_missing"), (F.coalesce(following - one, "hour_start")).alias("_until"))
+    gaps = spans.select("nx", "ny", F.col("hour_start").alias("_from"), "_missing", F.explode(F.sequence("hour_start", "_until", one)).alias("hour_start"))
+    silent = F.when(F.col("hour_start") == F.col("_from"), F.col("_missing")).otherwise(F.array(*map(F.lit, SPATIAL_MEASURES)))
+    gaps = gaps.select("nx", "ny", "hour_start", F.explode(silent).alias("category_code"))
+
+    def tiles(column):
+        return F.explode(F.sequence(F.floor((F.col(column) - radius) / radius), F.floor((F.col(column) + radius) / radius)))
+
+    gaps = gaps.withColumn("_tx", tiles("nx")).withColumn("_ty", tiles("ny"))
+    around = values.select(F.col("nx").alias("_nx"), F.col("ny").alias("_ny"), "hour_start", "category_code", "value",
+                           F.floor(F.col("nx") / radius).alias("_tx"), F.floor(F.col("ny") / radius).alias("_ty"))
+    across, along = (F.col(c).cast("long") - F.col(f"_{c}") for c in ("nx", "ny"))
+    pairs = gaps.join(around, ["hour_start", "category_code", "_tx", "_ty"]).withColumn("_square", across * across + along * along)
+    weight = 1 / F.col("_square")
+    # A cell has no value where it has a gap, so it never meets itself.
+    return pairs.where(F.col("_square") <= radius * radius).groupBy("nx", "ny", "hour_start", "category_code").agg(
+        (F.sum(F.col("value") * weight) / F.sum(weight)).alias("value"), F.count("*").alias("neighbours"))
+
+
+def fill_gaps_from_neighbours(spark: SparkSession, data_dir: str, radius: int = 80) -> DataFrame:
+    """Measures of cells that went silent, estimated from the cells around them; stored facts don't change."""
+    w = Warehouse(spark, data_dir)
+    return neighbour_estimates(timed_facts(w).join(w.read("dim_location").select("location_id", "nx", "ny"), "location_id"), radius)
+
+
 def spells(facts: DataFrame, max_gap: int = 2) -> DataFrame:
     """Runs of hours with rain, wind, frost or heat at each location, from `timed_facts`.
 

@@ -6,6 +6,7 @@ increments appended by this library under a writable root
 a single atomic Spark job and a rerun of an insert-if-absent step converges.
 Processed flags of staging rows are kept the same way: the ids a star load
 consumed are appended to ``<root>/staging_processed/`` and overlaid on read.
+So are revised values of facts and features (``<root>/<name>_revisions/``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from gridcast.session import path_exists
 # Appended rows of these tables lie in one folder for each value of a column, so that jobs read only what they need.
 FOLDER_PER = {"fact_weather_measurement": "date_id"}
 
+# Tables whose stored rows can be revised, with the key that a revision names its row by.
+REVISED_BY = {"fact_weather_measurement": ("date_id", "time_id", "location_id", "category_id"), "feature_delays": ("timestamp", "city")}
+
 PROCESSED_IDS = T.StructType([T.StructField("staging_id", T.LongType(), True)])
 
 
@@ -66,8 +70,33 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         # Folders per value and a plain base file cannot share one scan.
         scans = [[p] for p in paths] if name in FOLDER_PER else [paths]
-        return reduce(DataFrame.unionByName, [
-            self.spark.read.schema(schema).parquet(*scan).select(*schema.fieldNames()) for scan in scans])
+        return self._revised(name, reduce(DataFrame.unionByName, [
+            self.spark.read.schema(schema).parquet(*scan).select(*schema.fieldNames()) for scan in scans]))
+
+    def _revisions(self, name: str) -> DataFrame | None:
+        path = f"{self.root}/{name}_revisions"
+        if name not in REVISED_BY or not self.root or not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(T.StructType([*schemas.TABLES[name].fields, T.StructField("revision", T.LongType())])).parquet(path)
+
+    def _revised(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with the values of their latest revision; the number of rows stays."""
+        revisions = self._revisions(name)
+        if revisions is None:
+            return rows
+        key = REVISED_BY[name]
+        values = [c for c in rows.columns if c not in key]
+        latest = revisions.groupBy(*key).agg(F.max_by(F.struct(*values), "revision").alias("_new"))
+        return rows.join(latest, list(key), "left").select(*[
+            F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in values else c for c in rows.columns])
+
+    def revise(self, name: str, df: DataFrame, lineage: tuple[str, ...] = ()) -> None:
+        """Replace the values of stored rows, found by their key, on every later read; the files that hold them stay."""
+        earlier = self._revisions(name)
+        number = 0 if earlier is None else earlier.agg(F.max("revision")).first()[0]
+        fields = schemas.TABLES[name].fields
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields], F.lit((number or 0) + 1).cast("long").alias("revision"),
+                  *lineage).write.mode("append").parquet(f"{self.root}/{name}_revisions")
 
     def facts_of(self, dates: DataFrame) -> DataFrame:
         """Stored facts of some dates (base_date), at most one row for each day of the calendar.
