@@ -18,6 +18,7 @@ from zoneinfo import ZoneInfo
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast import config, schemas
 from gridcast.functions.columns import hour_start, obs_time
@@ -30,6 +31,7 @@ from gridcast.sources.tables import Warehouse
 CITY = ["city"]
 WINDOW = ["city", "window_end"]
 FEATURE_COLUMNS = list(config.FEATURE_TABLE_COLUMNS)
+INSERTED = T.StructType([*schemas.FEATURE_DELAYS.fields, T.StructField("run", T.StringType())])
 REPLAYED = "replay string, first_hour timestamp_ntz, last_hour timestamp_ntz, done timestamp_ntz"
 
 
@@ -153,7 +155,7 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
     """Append computed rows whose (timestamp, city) is not stored; stored rows never change.
 
     Returns the computed rows, the inserted rows and a one-row count report,
-    each read back from its written copy so later reads do not recompute.
+    each read from written rows, so later reads do not recompute.
     """
     computed = w.write_result(f"features-{run}", computed.select(*FEATURE_COLUMNS))
     stored_keys = w.read("feature_delays").select("timestamp", "city")
@@ -163,15 +165,14 @@ def insert_absent_features(w: Warehouse, computed: DataFrame, run: str) -> dict[
         lo = F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz")
         hi = F.lit(span["hi"].isoformat(sep=" ")).cast("timestamp_ntz")
         stored_keys = stored_keys.where(F.col("timestamp").between(lo, hi))
-    stored_keys = stored_keys.distinct()
-    absent = w.write_result(f"absent-{run}", computed.join(stored_keys, ["timestamp", "city"], "left_anti"))
-    inserted = absent.agg(F.count(F.lit(1))).scalar()
-    stored = w.read("feature_delays").agg(F.count(F.lit(1))).scalar()
+    absent = computed.join(stored_keys.distinct(), ["timestamp", "city"], "left_anti")
+    # Appended rows carry their run, so they are their own record of what it inserted.
+    w.append("feature_delays", absent.withColumn("run", F.lit(run)), lineage=("run",))
+    inserted = w.appended("feature_delays", INSERTED).where(F.col("run") == run).select(*FEATURE_COLUMNS)
+    total = w.read("feature_delays").agg(F.count(F.lit(1))).scalar()
     counts = computed.agg(F.count(F.lit(1)).alias("offered")).select(
-        "offered", inserted.alias("inserted"), (stored + inserted).alias("total"))
-    counts = w.write_result(f"counts-{run}", counts)
-    w.append("feature_delays", absent)
-    return {"computed": computed, "inserted": absent, "counts": counts}
+        "offered", inserted.agg(F.count(F.lit(1))).scalar().alias("inserted"), total.alias("total"))
+    return {"computed": computed, "inserted": inserted, "counts": counts}
 
 
 def cells_with_rejects(w: Warehouse, rows: DataFrame, keys: list[str], run: str) -> DataFrame:
