@@ -87,7 +87,7 @@ def _live_through(rows: DataFrame, registry: str, city: str, start: date, days:
         passed = False
         if known > test_rows:
             candidate = dm.TrainedModel(city, dm.fit(split.where(~tested), settings), f"{registry}/candidate-{uuid.uuid4().hex[:12]}")
-            dm.save(candidate, settings, dm.evaluate(candidate.model, split), split.where(tested))
+            dm.evaluate_and_save(candidate, settings, split)
             found = dm.metrics(spark, candidate).first()
             path, candidate_rmse, passed = candidate.path, found.rmse, found.passed
     finally:
