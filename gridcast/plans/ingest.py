@@ -64,9 +64,7 @@ def run_ingest(w: Warehouse, load_timestamp: datetime | None = None) -> DataFram
     run = uuid.uuid4().hex[:12]
     increment = w.write_result(f"responses-{run}", new_responses(w))
     top_id = w.read("staging_weather").agg(F.coalesce(F.max("staging_id"), F.lit(0))).scalar()
-    first_response = increment.agg(F.coalesce(F.min("response_id"), F.lit(0))).scalar()
-    rows = w.write_result(f"staged-{run}", resp.staging_rows(
-        increment, load_timestamp.isoformat(sep=" "), top_id, first_response))
+    rows = w.write_result(f"staged-{run}", resp.staging_rows(increment, load_timestamp.isoformat(sep=" "), top_id))
     if not rows.isEmpty():
         w.append("staging_weather", rows, lineage=("response_id",))
     resp.unusable(increment).write.mode("append").parquet(f"{w.root}/response_rejects")

@@ -82,25 +82,18 @@ def unusable(responses: DataFrame) -> DataFrame:
     return fetch_status(responses).where(F.col("status") != "ok").select("response_id", F.col("status").alias("reason"))
 
 
-# Items per response are bounded by the API page size (at most 1,000 rows);
-# ids leave room for 2^20 items per response.
-ITEMS_PER_RESPONSE = 1 << 20
-
-
-def staging_rows(responses: DataFrame, load_timestamp, top_id: Column, first_response: Column) -> DataFrame:
+def staging_rows(responses: DataFrame, load_timestamp, top_id: Column) -> DataFrame:
     """Staging rows for every item of every usable response.
 
-    ``top_id`` is the largest stored staging id and ``first_response`` the
-    smallest response id of this increment (scalar columns). New ids are
-    top + 1 + (response_id - first) * 2^20 + item_index: unique, larger than
-    any stored id, increasing with response and item, and computed row by
-    row, so no task has to rank the whole increment.
+    ``top_id`` is the largest stored staging id (a column). New ids are larger
+    and increase with response and item. They count items, so response ids
+    may be of any size; each task numbers its own range of responses. A
+    second evaluation may number otherwise: write the rows once.
     """
-    it = items(responses)
-    offset = (F.col("response_id") - first_response) * F.lit(ITEMS_PER_RESPONSE) + F.col("item_index")
+    it = items(responses.orderBy("response_id"))
     return it.select(
         "response_id", "item_index",
-        (top_id + F.lit(1) + offset).cast("long").alias("staging_id"),
+        (top_id + F.lit(1) + F.monotonically_increasing_id()).cast("long").alias("staging_id"),
         "raw_json",
         F.try_to_date(F.col("base_date"), "yyyyMMdd").alias("base_date"),
         "base_time", "nx", "ny",

@@ -6,6 +6,8 @@ import json
 import uuid
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from gridcast import schemas
 from gridcast.plans import ingest
 from gridcast.session import shared_dir
@@ -66,6 +68,18 @@ def test_ingest_appends_once(spark, tmp_path):
     assert w.read("staging_weather").count() == 6
 
 
+def far_apart_responses(spark, folder):
+    """The made-up responses with ids up to 4 * 10^18, as the base of a warehouse."""
+    far = response_table(spark).withColumn("response_id", F.expr("(response_id - 4) * 1000000000000000000"))
+    far.write.parquet(f"{folder}/weather_responses.parquet")
+    return str(folder), f"{shared_dir(spark)}/tests/{uuid.uuid4().hex}"
+
+
+def test_response_ids_may_be_far_apart(spark, tmp_path):
+    staged = ingest.run_ingest(Warehouse(spark, *far_apart_responses(spark, tmp_path))).orderBy("staging_id").collect()
+    assert [(r.response_id // 10 ** 18, r.item_index) for r in staged] == [(-3, 0), (-3, 1), (-3, 2), (4, 0), (4, 1), (4, 2)]
+
+
 COLUMNS = ["timestamp", "city", "delay_hours", "pty", "reh", "rn1", "t1h", "wsd", "day", "hour", "sin_hour",
            "cos_hour", "is_weekend", "day_of_week_encoded", "pty_lag1", "pty_lag2", "delay_hours_lag1",
            "delay_hours_lag2"]
