@@ -13,6 +13,7 @@ from gridcast.plans import ingest
 from gridcast.session import shared_dir
 from gridcast.sources import responses, scoring
 from gridcast.sources.tables import Warehouse
+from gridcast.streaming import jobs
 
 # Made-up items of one cell and hour.
 ITEMS = [{"baseDate": "20250217", "baseTime": "0000", "category": c, "nx": 12, "ny": 34, "obsrValue": v}
@@ -80,6 +81,13 @@ def test_response_ids_may_be_far_apart(spark, tmp_path):
     assert [(r.response_id // 10 ** 18, r.item_index) for r in staged] == [(-3, 0), (-3, 1), (-3, 2), (4, 0), (4, 1), (4, 2)]
 
 
+def test_response_stream_takes_ids_far_apart(spark, tmp_path):
+    base, root = far_apart_responses(spark, tmp_path)
+    w = Warehouse(spark, base, root)
+    jobs.ingest_stream(w, f"{base}/weather_responses.parquet", f"{root}/checkpoint").awaitTermination()
+    assert w.read("staging_weather").select("staging_id").distinct().count() == 6
+
+
 COLUMNS = ["timestamp", "city", "delay_hours", "pty", "reh", "rn1", "t1h", "wsd", "day", "hour", "sin_hour",
            "cos_hour", "is_weekend", "day_of_week_encoded", "pty_lag1", "pty_lag2", "delay_hours_lag1",
            "delay_hours_lag2"]
