@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.plans import ingest
+from gridcast.plans.catch_up import run_catch_up
+from gridcast.plans.warehouse import inserted_facts
 from gridcast.session import shared_dir
 from gridcast.sources import responses, scoring
 from gridcast.sources.tables import Warehouse
@@ -88,6 +90,12 @@ def test_response_stream_takes_ids_far_apart(spark, tmp_path):
     assert w.read("staging_weather").select("staging_id").distinct().count() == 6
 
 
+def test_catch_up_loads_responses_with_ids_far_apart(spark, tmp_path):
+    w = Warehouse(spark, *far_apart_responses(spark, tmp_path))
+    run_catch_up(w)
+    assert inserted_facts(w).count() == 6
+
+
 COLUMNS = ["timestamp", "city", "delay_hours", "pty", "reh", "rn1", "t1h", "wsd", "day", "hour", "sin_hour",
            "cos_hour", "is_weekend", "day_of_week_encoded", "pty_lag1", "pty_lag2", "delay_hours_lag1",
            "delay_hours_lag2"]
