@@ -74,15 +74,15 @@ def _live_through(rows: DataFrame, registry: str, city: str, start: date, days:
         served_rmse = current_rmse = candidate_rmse = path = None
         served, tested = F.col("timestamp") >= begin, F.col("split") == "test"
         if used:
-            predicted = dm.predict(dm.model_at(spark, used), split.where(served | tested)).select(
+            predicted = dm.predict(dm.load(spark, used), split.where(served | tested)).select(
                 "timestamp", F.col("delay_hours").alias("y_true"), "y_pred", F.lit(version).alias("model_version"),
                 served.alias("served"), tested.alias("tested"))
             # `served` rows are the period's predictions; the others only compare the model with its candidate.
             target = f"{registry}/predictions/{uuid.uuid5(uuid.NAMESPACE_OID, city).hex}-{days}-{start}"
             predicted.write.mode("overwrite").parquet(target)
-            square = F.pow(F.col("y_pred") - F.col("y_true"), 2)
+            error = F.col("y_pred") - F.col("y_true")
             served_rmse, current_rmse = spark.read.parquet(target).agg(
-                F.sqrt(F.avg(F.when(F.col("served"), square))), F.sqrt(F.avg(F.when(F.col("tested"), square)))).first()
+                dm.root_mean_square(F.when(F.col("served"), error)), dm.root_mean_square(F.when(F.col("tested"), error))).first()
         test_rows = dm.holdout_size(known)
         passed = False
         if known > test_rows:
