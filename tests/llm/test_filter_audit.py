@@ -5,6 +5,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from gridcast.llm import filter_audit
 from gridcast.llm.filter_audit import TextTrie, audit_filters, crowded_prefixes, first_copies
 
@@ -79,6 +81,14 @@ def test_texts_with_long_common_beginnings_are_dealt_out(spark):
     assert sorted(r.doc_id for r in first_copies(texts, 5_000).collect()) == sorted(expected.values())
 
 
+def test_no_task_gets_all_texts_of_a_common_beginning(spark):
+    # The texts differ after 100 bytes, between two of the lengths at which beginnings are compared.
+    rows = [(i, "x" * 100 + f" {i} " + "y" * 50) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "cast(text as binary) text", "xxhash64(text) version")
+    sizes = [r["count"] for r in filter_audit._dealt_out(texts, 5_000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 4
+
+
 def test_trie_keeps_the_smallest_entry_of_each_text(monkeypatch):
     draw = random.Random(5)
     trie, plain = TextTrie(), {}
