@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridcast import config
@@ -15,6 +19,27 @@ from gridcast.session import path_exists
 OUTCOME = ("city string, period_start date, rows bigint, model_version int, served_rmse double, train_rows bigint, "
            "test_rows bigint, current_rmse double, candidate_rmse double, promoted boolean")
 RECORD = f"{OUTCOME}, days int, path string"
+CANDIDATE = "path string, rmse double, passed boolean"
+CANDIDATES_AT_ONCE = 8
+PARTITIONS = 12  # of each candidate's trees; other candidates fill the cluster
+
+
+@dataclass(frozen=True)
+class Period:
+    """Some days of a city, with the number of rows in them and up to their end."""
+    city: str
+    start: date
+    days: int
+    rows: int
+    known: int
+
+    @property
+    def test_rows(self) -> int:
+        return dm.holdout_size(self.known)
+
+    @property
+    def name(self) -> str:
+        return f"{uuid.uuid5(uuid.NAMESPACE_OID, self.city).hex}-{self.days}-{self.start}"
 
 
 def retrain_by_period(features: DataFrame, registry: str, city: str = config.DEFAULT_CITY, days: int = 14,
@@ -25,7 +50,8 @@ def retrain_by_period(features: DataFrame, registry: str, city: str = config.DEF
     in use predicts a period's rows. Then a candidate is fitted on all rows up
     to the period's end but the newest fifth, which both models predict. The
     candidate serves from the next period on if it passes the error limit and
-    is no worse. `model_version` counts the promotions before a period; at 0
+    is no worse. Candidates don't depend on the model in use, so those of the
+    next periods are fitted side by side. `model_version` counts the promotions before a period; at 0
     nothing served. Errors are root mean squares in hours, null without a
     model or without rows to fit on.
 
@@ -37,63 +63,95 @@ def retrain_by_period(features: DataFrame, registry: str, city: str = config.DEF
     if days < 1:
         raise ValueError("a period has at least one day")
     spark, settings = features.sparkSession, settings or dm.ForestSettings()
-    rows = dm.training_set(features, city).cache()
+    rows = _numbered(dm.training_set(features, city)).cache()
     try:
         first = rows.agg(F.min(F.to_date("timestamp")).alias("day")).first().day
         number = F.floor(F.datediff(F.to_date("timestamp"), F.lit(first)) / days)
-        periods = rows.groupBy(number.alias("number")).count().orderBy("number").collect() if first else []
+        counts = rows.groupBy(number.alias("number")).count().orderBy("number").collect() if first else []
+        periods = [Period(city, first + timedelta(days=r["number"] * days), days, r["count"], known)
+                   for r, known in zip(counts, accumulate(r["count"] for r in counts))]
         done = {r.period_start: r for r in _outcomes(spark, registry, city, days).collect()}
-        known, version, used = 0, 0, None
-        for period in periods:
-            start = first + timedelta(days=period["number"] * days)
-            known += period["count"]
-            outcome = done.get(start) or _live_through(rows, registry, city, start, days, known, period["count"], version, used, settings)
-            if outcome.promoted:
-                version, used = version + 1, outcome.path
-                # The outcome comes first, so a stop between the two is made good here.
-                if dm.model_in_use(spark, registry, city) != used and max(done, default=start) <= start:
-                    dm.promote(spark, registry, city, used)
+        version, used, candidates = 0, None, {}
+        with ThreadPoolExecutor(CANDIDATES_AT_ONCE) as pool:
+            for i, period in enumerate(periods):
+                for later in periods[i:i + CANDIDATES_AT_ONCE]:
+                    if later.start not in done and later.start not in candidates:
+                        candidates[later.start] = _start_candidate(pool, rows, registry, later, settings)
+                outcome = done.get(period.start) or _live_through(rows, registry, period, version, used, candidates.pop(period.start))
+                if outcome.promoted:
+                    version, used = version + 1, outcome.path
+                    # The outcome comes first, so a stop between the two is made good here.
+                    if dm.model_in_use(spark, registry, city) != used and max(done, default=period.start) <= period.start:
+                        dm.promote(spark, registry, city, used)
     finally:
         rows.unpersist()
     return _outcomes(spark, registry, city, days).drop("days", "path")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """A city's rows with their place in time, from 1.
+
+    Its hours of history bound them. The window has them in one partition
+    anyway, so the empty ones are dropped.
+    """
+    return rows.withColumn("place", F.row_number().over(Window.partitionBy("city").orderBy("timestamp", "label", "features"))).coalesce(1)
+
+
 def _outcomes(spark, registry: str, city: str, days: int) -> DataFrame:
     if not path_exists(spark, f"{registry}/periods"):
         return spark.createDataFrame([], RECORD)
     return spark.read.schema(RECORD).parquet(f"{registry}/periods").where((F.col("city") == city) & (F.col("days") == days))
 
 
-def _live_through(rows: DataFrame, registry: str, city: str, start: date, days: int, known: int, n: int, version: int,
-                  used: str | None, settings: dm.ForestSettings) -> Row:
-    """Serve one period, fit and judge its candidate, and record the outcome."""
+def _split(rows: DataFrame, period: Period) -> DataFrame:
+    """All rows up to the period's end, the newest fifth of them held out."""
+    return rows.where(F.col("place") <= period.known).withColumn(
+        "split", F.when(F.col("place") <= period.known - period.test_rows, "train").otherwise("test"))
+
+
+def _start_candidate(pool: ThreadPoolExecutor, rows: DataFrame, registry: str, period: Period, settings: dm.ForestSettings) -> Future:
+    """Let the pool fit and save the period's candidate; gives its folder, error and whether it passed, None without training rows.
+
+    One that a stopped run has saved is taken as it is.
+    """
+    spark, note = rows.sparkSession, f"{registry}/fitted/{period.name}"
+    if period.known == period.test_rows:
+        return pool.submit(lambda: None)
+    saved = spark.read.schema(CANDIDATE).parquet(note).first() if path_exists(spark, note) else None
+    if saved:
+        return pool.submit(lambda: saved)
+    split = _split(rows, period)
+    candidate = dm.TrainedModel(period.city, dm.fit(split.where("split = 'train'"), settings, PARTITIONS), f"{registry}/candidate-{uuid.uuid4().hex[:12]}")
+
+    def save() -> Row:
+        dm.evaluate_and_save(candidate, settings, split)
+        found = dm.metrics(spark, candidate).first()
+        saved = Row(path=candidate.path, rmse=found.rmse, passed=found.passed)
+        spark.createDataFrame([saved], CANDIDATE).coalesce(1).write.mode("append").parquet(note)
+        return saved
+
+    return pool.submit(inheritable_thread_target(spark)(save))
+
+
+def _live_through(rows: DataFrame, registry: str, period: Period, version: int, used: str | None, candidate: Future) -> Row:
+    """Serve one period, compare its candidate with the model in use, and record the outcome."""
     spark = rows.sparkSession
-    begin, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (start, start + timedelta(days=days)))
-    split = dm.chronological_split(rows.where(F.col("timestamp") < end)).cache()
-    try:
-        served_rmse = current_rmse = candidate_rmse = path = None
-        served, tested = F.col("timestamp") >= begin, F.col("split") == "test"
-        if used:
-            predicted = dm.predict(dm.load(spark, used), split.where(served | tested)).select(
-                "timestamp", F.col("delay_hours").alias("y_true"), "y_pred", F.lit(version).alias("model_version"),
-                served.alias("served"), tested.alias("tested"))
-            # `served` rows are the period's predictions; the others only compare the model with its candidate.
-            target = f"{registry}/predictions/{uuid.uuid5(uuid.NAMESPACE_OID, city).hex}-{days}-{start}"
-            predicted.write.mode("overwrite").parquet(target)
-            error = F.col("y_pred") - F.col("y_true")
-            served_rmse, current_rmse = spark.read.parquet(target).agg(
-                dm.root_mean_square(F.when(F.col("served"), error)), dm.root_mean_square(F.when(F.col("tested"), error))).first()
-        test_rows = dm.holdout_size(known)
-        passed = False
-        if known > test_rows:
-            candidate = dm.TrainedModel(city, dm.fit(split.where(~tested), settings), f"{registry}/candidate-{uuid.uuid4().hex[:12]}")
-            dm.evaluate_and_save(candidate, settings, split)
-            found = dm.metrics(spark, candidate).first()
-            path, candidate_rmse, passed = candidate.path, found.rmse, found.passed
-    finally:
-        split.unpersist()
-    promoted = bool(passed and (current_rmse is None or candidate_rmse <= current_rmse))
-    record = spark.createDataFrame([(city, start, n, version, served_rmse, known - test_rows, test_rows, current_rmse,
-                                     candidate_rmse, promoted, days, path)], RECORD)
-    record.coalesce(1).write.mode("append").parquet(f"{registry}/periods")
-    return record.first()
+    served_rmse = current_rmse = None
+    if used:
+        served, tested = F.col("place") > period.known - period.rows, F.col("split") == "test"
+        predicted = dm.predict(dm.load(spark, used), _split(rows, period).where(served | tested)).select(
+            "timestamp", F.col("delay_hours").alias("y_true"), "y_pred", F.lit(version).alias("model_version"),
+            served.alias("served"), tested.alias("tested"))
+        # `served` rows are the period's predictions; the others only compare the model with its candidate.
+        target = f"{registry}/predictions/{period.name}"
+        predicted.write.mode("overwrite").parquet(target)
+        error = F.col("y_pred") - F.col("y_true")
+        served_rmse, current_rmse = spark.read.schema(predicted.schema).parquet(target).agg(
+            dm.root_mean_square(F.when(F.col("served"), error)), dm.root_mean_square(F.when(F.col("tested"), error))).first()
+    path, candidate_rmse, passed = candidate.result() or (None, None, False)
+    outcome = Row(
+        city=period.city, period_start=period.start, rows=period.rows, model_version=version, served_rmse=served_rmse,
+        train_rows=period.known - period.test_rows, test_rows=period.test_rows, current_rmse=current_rmse, candidate_rmse=candidate_rmse,
+        promoted=bool(passed and (current_rmse is None or candidate_rmse <= current_rmse)), days=period.days, path=path)
+    spark.createDataFrame([outcome], RECORD).coalesce(1).write.mode("append").parquet(f"{registry}/periods")
+    return outcome
